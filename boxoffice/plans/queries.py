@@ -16,6 +16,7 @@ from boxoffice.operators import changes as C
 from boxoffice.operators import reports as R
 from boxoffice.operators import sales as SA
 from boxoffice.operators import summary as SU
+from boxoffice.operators import validation as V
 from boxoffice.sources.tables import load_catalog, scan_table as _scan, table_path
 
 # The as-of date used by the date rules of the stored snapshot.
@@ -177,3 +178,43 @@ def update_where(spark: SparkSession, folder: str) -> DataFrame:
 def delete_where(spark: SparkSession, folder: str) -> DataFrame:
     tickets = load_catalog(spark, folder)["tickets"]
     return C.delete_where(tickets, F.col("price") <= 0)
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_not_null(load_catalog(spark, folder))
+
+
+def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_primary_key(load_catalog(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_foreign_keys(load_catalog(spark, folder))
+
+
+def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_ranges(load_catalog(spark, folder))
+
+
+def check_enums(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_enums(load_catalog(spark, folder))
+
+
+def check_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_dates(load_catalog(spark, folder), as_of=AS_OF)
+
+
+def check_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_lengths(load_catalog(spark, folder))
+
+
+def check_parent_removal(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_invalid_film_removal(load_catalog(spark, folder))
+
+
+def validate_batch_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return V.validate_batch_rules(load_catalog(spark, folder), as_of=AS_OF)
+
+
+def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    return V.validation_report(load_catalog(spark, folder), as_of=AS_OF)
