@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxoffice.operators import audit as A
 from boxoffice.operators import changes as C
 from boxoffice.operators import reports as R
 from boxoffice.operators import sales as SA
@@ -218,3 +219,16 @@ def validate_batch_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     return V.validation_report(load_catalog(spark, folder), as_of=AS_OF)
+
+
+def ticket_audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    return A.ticket_audit_log(load_catalog(spark, folder)["ticket_changes"])
+
+
+def audit_log_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return A.audit_log_daily_counts(load_catalog(spark, folder)["ticket_changes"])
+
+
+def check_feed_continuity(spark: SparkSession, folder: str) -> DataFrame:
+    db = load_catalog(spark, folder)
+    return A.check_feed_continuity(db["tickets"], db["ticket_changes"])
