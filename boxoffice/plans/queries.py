@@ -17,6 +17,7 @@ from boxoffice.operators import changes as C
 from boxoffice.operators import reports as R
 from boxoffice.operators import sales as SA
 from boxoffice.operators import summary as SU
+from boxoffice.operators import uploads as U
 from boxoffice.operators import validation as V
 from boxoffice.sources.tables import load_catalog, scan_table as _scan, table_path
 
@@ -232,3 +233,12 @@ def audit_log_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 def check_feed_continuity(spark: SparkSession, folder: str) -> DataFrame:
     db = load_catalog(spark, folder)
     return A.check_feed_continuity(db["tickets"], db["ticket_changes"])
+
+
+def conform_table(spark: SparkSession, folder: str) -> DataFrame:
+    return U.conform(load_catalog(spark, folder)["ticket_uploads"])
+
+
+def validate_batch(spark: SparkSession, folder: str) -> DataFrame:
+    db = load_catalog(spark, folder)
+    return U.validate_batch(db["ticket_uploads"], db["tickets"], db["viewers"], db["screenings"], as_of=AS_OF)
