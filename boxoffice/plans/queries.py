@@ -19,6 +19,8 @@ from boxoffice.operators import sales as SA
 from boxoffice.operators import summary as SU
 from boxoffice.operators import uploads as U
 from boxoffice.operators import validation as V
+from boxoffice.plans import jobs as J
+from boxoffice.plans import workspace as W
 from boxoffice.sources.tables import load_catalog, scan_table as _scan, table_path
 
 # The as-of date used by the date rules of the stored snapshot.
@@ -146,7 +148,7 @@ def summary_after_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_drift(spark: SparkSession, folder: str) -> DataFrame:
-    return SU.summary_drift(load_catalog(spark, folder))
+    return J.summary_drift_report(spark, load_catalog(spark, folder), _run(spark, "summary_drift"))
 
 
 def moved_tickets(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,17 +171,17 @@ def screen_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def insert_rows(spark: SparkSession, folder: str) -> DataFrame:
     db = load_catalog(spark, folder)
-    return C.insert_rows(db["tickets"], C.feed_inserts(db["ticket_changes"]))
+    return J.insert_rows(spark, db["tickets"], C.feed_inserts(db["ticket_changes"]), _run(spark, "insert_rows"))
 
 
 def update_where(spark: SparkSession, folder: str) -> DataFrame:
     tickets = load_catalog(spark, folder)["tickets"]
-    return C.update_where(tickets, F.col("price") == 270, {"price": F.lit(1000)})
+    return J.update_where(spark, tickets, F.col("price") == 270, {"price": F.lit(1000)}, _run(spark, "update_where"))
 
 
 def delete_where(spark: SparkSession, folder: str) -> DataFrame:
     tickets = load_catalog(spark, folder)["tickets"]
-    return C.delete_where(tickets, F.col("price") <= 0)
+    return J.delete_where(spark, tickets, F.col("price") <= 0, _run(spark, "delete_where"))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,3 +244,35 @@ def conform_table(spark: SparkSession, folder: str) -> DataFrame:
 def validate_batch(spark: SparkSession, folder: str) -> DataFrame:
     db = load_catalog(spark, folder)
     return U.validate_batch(db["ticket_uploads"], db["tickets"], db["viewers"], db["screenings"], as_of=AS_OF)
+
+
+def _run(spark: SparkSession, job: str) -> str:
+    return W.run_dir(spark, job)
+
+
+def ingest_ticket_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    db = load_catalog(spark, folder)
+    return J.ingest_ticket_uploads(
+        spark, db["ticket_uploads"], db["tickets"], db["viewers"], db["screenings"],
+        _run(spark, "ingest_ticket_uploads"), as_of=AS_OF,
+    )
+
+
+def load_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return J.load_catalog_tables(spark, folder, _run(spark, "load_catalog_tables"), as_of=AS_OF)
+
+
+def apply_ticket_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return J.apply_ticket_changes(spark, load_catalog(spark, folder), _run(spark, "apply_ticket_changes"))
+
+
+def publish_for_role(spark: SparkSession, folder: str) -> DataFrame:
+    return J.publish_extracts(spark, load_catalog(spark, folder), ("viewer", "cashier"), _run(spark, "publish_for_role"))
+
+
+def box_office_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return J.box_office_reports(spark, load_catalog(spark, folder), _run(spark, "box_office_reports"))
+
+
+def add_cinemas(spark: SparkSession, folder: str) -> DataFrame:
+    return J.add_cinemas(spark, load_catalog(spark, folder)["cinemas"], _run(spark, "add_cinemas"))
