@@ -235,3 +235,8 @@ UNION ALL
 SELECT row.id_ticket, row.id_customer, row.id_session, row.buy_time, row.price, row.place
 FROM latest WHERE NOT deleted
 """
+
+APPLY_ALL_CHANGES_SQL = APPLY_TICKET_CHANGES_SQL.replace(
+    "allowed AS (SELECT f.* FROM feed f JOIN rights r ON f.role = r.role AND f.op = r.privilege)",
+    "allowed AS (SELECT * FROM feed)",
+)

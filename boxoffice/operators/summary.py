@@ -87,12 +87,18 @@ def _price(row: Column) -> Column:
     return F.coalesce(row["price"].cast("bigint"), _zero())
 
 
-def signed_images(changes: DataFrame, ops: tuple[str, ...] = (INSERT, UPDATE, DELETE), on_update: str = "rebalance") -> DataFrame:
+def signed_images(
+    changes: DataFrame,
+    ops: tuple[str, ...] = (INSERT, UPDATE, DELETE),
+    on_update: str = "rebalance",
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """``(id_session, revenue, tickets)`` deltas of the given change kinds.
 
     INSERT adds the new image, DELETE removes the old image, UPDATE does both
     (or, with ``on_update="price_only"``, adds the price difference at the new
-    image's screening).  NULL prices count 0.
+    image's screening).  NULL prices count 0.  Columns named in ``keep`` are
+    carried onto every delta of their change.
     """
     if on_update not in UPDATE_MODES:
         raise ValueError(f"on_update must be one of {UPDATE_MODES}")
@@ -112,8 +118,8 @@ def signed_images(changes: DataFrame, ops: tuple[str, ...] = (INSERT, UPDATE, DE
             parts += [F.when(op == UPDATE, minus), F.when(op == UPDATE, plus)]
         else:
             parts.append(F.when(op == UPDATE, price_only))
-    deltas = changes.filter(op.isin(*ops)).select(F.explode(F.array(*parts)).alias("d"))
-    return deltas.filter(F.col("d").isNotNull()).select("d.*")
+    deltas = changes.filter(op.isin(*ops)).select(*keep, F.explode(F.array(*parts)).alias("d"))
+    return deltas.filter(F.col("d").isNotNull()).select(*keep, "d.*")
 
 
 def venue_deltas(db: Mapping[str, DataFrame], changes: DataFrame, **kwargs) -> DataFrame:

@@ -86,6 +86,12 @@ ROLE_GRANTS = _struct(("role", StringType()), ("table_name", StringType()), ("pr
 
 # Derived outputs.
 CINEMA_SUMMARY = _struct(("id_cinema", LongType()), ("summary_cost", LongType()), ("ticket_count", LongType()))
+HOURLY_REVENUE = _struct(
+    ("id_cinema", LongType()),
+    ("hour_start", TimestampNTZType()),
+    ("net_revenue", LongType()),
+    ("net_tickets", LongType()),
+)
 TICKET_LOG = _struct(("time", TimestampNTZType()), ("operation", StringType()))
 VIOLATIONS = _struct(
     ("table_name", StringType()),
