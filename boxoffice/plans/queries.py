@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from boxoffice.operators import audit as A
 from boxoffice.operators import changes as C
+from boxoffice.operators import estimates as E
+from boxoffice.operators import mark_model as MM
+from boxoffice.operators import recommend as RC
 from boxoffice.operators import reports as R
 from boxoffice.operators import sales as SA
 from boxoffice.operators import summary as SU
@@ -276,3 +279,23 @@ def box_office_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def add_cinemas(spark: SparkSession, folder: str) -> DataFrame:
     return J.add_cinemas(spark, load_catalog(spark, folder)["cinemas"], _run(spark, "add_cinemas"))
+
+
+def approx_distinct_viewers_per_cinema(spark: SparkSession, folder: str) -> DataFrame:
+    return E.approx_distinct_viewers_per_cinema(load_catalog(spark, folder))
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return E.approx_price_quantiles(load_catalog(spark, folder))
+
+
+def approx_top_films(spark: SparkSession, folder: str) -> DataFrame:
+    return E.approx_top_films(load_catalog(spark, folder))
+
+
+def film_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return RC.film_recommendations(load_catalog(spark, folder))
+
+
+def review_mark_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    return MM.review_mark_prediction(load_catalog(spark, folder)["reviews"])
