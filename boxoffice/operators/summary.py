@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxoffice.functions.venue import sales_by_session, session_venues
-from boxoffice.operators.changes import DELETE, INSERT, UPDATE, apply_changes, dedupe_changes
+from boxoffice.operators.changes import APPLY_ALL_CHANGES_SQL, DELETE, INSERT, UPDATE, apply_changes, dedupe_changes
+
 
 def _zero() -> Column:
     return F.lit(0).cast("bigint")
@@ -243,3 +244,18 @@ SELECT f.change_id, f.new_row.id_ticket AS id_ticket, o.id_cinema AS from_cinema
 FROM feed f JOIN venues o ON f.old_row.id_session = o.id_session JOIN venues n ON f.new_row.id_session = n.id_session
 WHERE o.id_cinema <> n.id_cinema
 """
+
+
+SUMMARY_DRIFT_SQL = f"""
+WITH maintained AS ({_summary_after_sql(
+    _PLUS.format(ops="'INSERT'") + " UNION ALL " + _MINUS.format(ops="'DELETE'") + " UNION ALL "
+    "SELECT new_row.id_session, coalesce(new_row.price, 0) - coalesce(old_row.price, 0), 0 FROM feed WHERE op = 'UPDATE'"
+)}),
+recomputed AS ({VENUE_TOTALS_SQL.replace("(tickets t JOIN", "((" + APPLY_ALL_CHANGES_SQL + ") t JOIN")})
+SELECT coalesce(m.id_cinema, r.id_cinema) AS id_cinema,
+       (coalesce(m.summary_cost, 0) - coalesce(r.summary_cost, 0))::BIGINT AS cost_diff,
+       (coalesce(m.ticket_count, 0) - coalesce(r.ticket_count, 0))::BIGINT AS count_diff
+FROM maintained m FULL JOIN recomputed r ON m.id_cinema = r.id_cinema
+WHERE coalesce(m.summary_cost, 0) <> coalesce(r.summary_cost, 0)
+   OR coalesce(m.ticket_count, 0) <> coalesce(r.ticket_count, 0)
+"""

@@ -221,6 +221,26 @@ def publish_for_role(spark: SparkSession, db: Mapping[str, DataFrame], role: str
     return _union_all(frames)
 
 
+PUBLISH_FOR_ROLE_SQL = """
+WITH readable AS (
+  SELECT DISTINCT role, table_name FROM role_grants
+  WHERE role IN ('viewer', 'cashier') AND privilege IN ('SELECT', 'ALL')),
+counts AS (
+  SELECT 'cinemas' AS table_name, count(*) AS n FROM cinemas
+  UNION ALL SELECT 'halls', count(*) FROM halls
+  UNION ALL SELECT 'films', count(*) FROM films
+  UNION ALL SELECT 'screenings', count(*) FROM screenings
+  UNION ALL SELECT 'reviews', count(*) FROM reviews
+  UNION ALL SELECT 'tickets', count(*) FROM tickets
+  UNION ALL SELECT 'viewers', count(*) FROM viewers
+  UNION ALL SELECT 'ticket_changes', count(*) FROM ticket_changes
+  UNION ALL SELECT 'ticket_log', count(DISTINCT change_id) FROM ticket_changes
+  UNION ALL SELECT 'cinema_summary', count(*) FROM cinemas)
+SELECT r.role, r.table_name, c.n::BIGINT AS row_count
+FROM readable r JOIN counts c ON r.table_name = c.table_name
+"""
+
+
 def publish_extracts(spark: SparkSession, db: Mapping[str, DataFrame], roles: tuple[str, ...], out_folder: str) -> DataFrame:
     """Extracts for several roles and the union of their manifests, written as ``manifest``."""
     manifests = [publish_for_role(spark, db, role, out_folder) for role in roles]
@@ -242,6 +262,27 @@ NIGHTLY_REPORTS: dict[str, Callable[[Mapping[str, DataFrame]], DataFrame]] = {
 }
 
 
+def _count_sql(name: str, sql: str, label: str = "report") -> str:
+    return f"SELECT '{name}' AS {label}, (SELECT count(*) FROM ({sql.strip()}))::BIGINT AS row_count"
+
+
+BOX_OFFICE_REPORTS_SQL = "\nUNION ALL\n".join(
+    _count_sql(name, sql)
+    for name, sql in (
+        ("repeat_customers", R.REPEAT_CUSTOMERS_SQL),
+        ("underage_viewers", R.UNDERAGE_VIEWERS_SQL),
+        ("film_ratings", R.FILM_RATINGS_SQL),
+        ("vip_customers", R.VIP_CUSTOMERS_SQL),
+        ("multi_cinema_customers", R.MULTI_CINEMA_CUSTOMERS_SQL),
+        ("multi_city_customers", R.MULTI_CITY_CUSTOMERS_SQL),
+        ("film_in_cinema", R.FILM_IN_CINEMA_SQL),
+        ("customer_without_age", R.CUSTOMER_WITHOUT_AGE_SQL),
+        ("hall_in_cinema", R.HALL_IN_CINEMA_SQL),
+        ("cinema_summary", SU.CINEMA_SUMMARY_SQL),
+    )
+)
+
+
 def box_office_reports(spark: SparkSession, db: Mapping[str, DataFrame], out_folder: str) -> DataFrame:
     """Runs the nightly reports, writes each to ``reports/<name>`` and returns ``(report, row_count)``.
 
@@ -300,6 +341,14 @@ def add_cinemas(
     return stage(SU.seed_summary(good, summary), join(out_folder, "cinema_summary"))
 
 
+ADD_CINEMAS_SQL = """
+SELECT id_cinema, 0::BIGINT AS summary_cost, 0::BIGINT AS ticket_count
+FROM (SELECT *, count(*) OVER (PARTITION BY id_cinema) AS holders FROM cinemas)
+WHERE id_cinema IS NOT NULL AND holders = 1 AND name IS NOT NULL AND length(rtrim(name)) <= 40
+  AND (place IS NULL OR length(rtrim(place)) <= 30)
+"""
+
+
 def _changed_rows(spark: SparkSession, result: DataFrame, changes: DataFrame, out_folder: str) -> DataFrame:
     write(changes, join(out_folder, "changes"))
     return stage(result, join(out_folder, "tickets"))
