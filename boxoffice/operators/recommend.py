@@ -70,25 +70,49 @@ def seen_films(db: Mapping[str, DataFrame]) -> DataFrame:
     return watched.unionByName(db["reviews"].select("id_customer", "id_film"))
 
 
-def film_recommendations(db: Mapping[str, DataFrame], k: int = 5, candidates: int | None = None, **als) -> DataFrame:
+def candidate_tiers(users: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """``(id_customer, tier)``: each customer needs ``k`` plus their seen-film count candidates.
+
+    ``tier`` is that need rounded up to a power of two, so a customer gets
+    at most twice the candidates they need and the walk-in account, which
+    has seen nearly every film, does not raise the count for everyone else.
+    """
+    counts = seen.distinct().groupBy("id_customer").agg(F.count(F.lit(1)).alias("n_seen"))
+    need = F.lit(k) + F.coalesce(F.col("n_seen"), F.lit(0))
+    return users.join(counts, "id_customer", "left").select(
+        "id_customer", F.shiftleft(F.lit(1), F.ceil(F.log2(need)).cast("int")).alias("tier")
+    )
+
+
+def film_recommendations(db: Mapping[str, DataFrame], k: int = 5, **als) -> DataFrame:
     """Up to ``k`` unseen films per reviewing customer: ``(id_customer, id_film, score, rank)``.
 
-    ALS scores ``candidates`` films per customer (``k`` plus the most films
-    any customer has seen, so filtering seen films never leaves fewer than
-    ``k`` when that many unseen films exist); seen films are removed and the
-    best ``k`` remaining kept.
+    ALS scores every film for every customer in blocks.  A customer keeps
+    at least ``k`` plus the number of films they have seen as candidates,
+    so removing seen films never leaves fewer than ``k`` when that many
+    unseen films exist; the best ``k`` remaining are kept.  Customers are
+    grouped into power-of-two candidate tiers (a handful of jobs), so the
+    candidate rows grow with the seen pairs, not with customers times films.
     """
     data = ratings(db["reviews"])
     mean = data.agg(F.avg("rating")).first()[0] or 0.0
     model = fit(centred(data, mean), **als)
-    seen = seen_films(db)
-    if candidates is None:
-        most_seen = seen.distinct().groupBy("id_customer").count().agg(F.max("count")).first()[0] or 0
-        candidates = k + int(most_seen)
-    recs = model.recommendForAllUsers(candidates).select(
-        "id_customer", F.posexplode("recommendations").alias("pos", "rec")
-    ).select("id_customer", F.col("rec.id_film").cast("bigint").alias("id_film"), (F.col("rec.rating") + F.lit(mean)).cast("double").alias("score"))
-    unseen = recs.join(seen.distinct(), ["id_customer", "id_film"], "left_anti").join(
+    seen = seen_films(db).distinct()
+    users = data.select("id_customer").distinct()
+    tiers = candidate_tiers(users, seen, k)
+    sizes = sorted(r.tier for r in tiers.select("tier").distinct().collect())
+    recs = None
+    for size in sizes:
+        part = model.recommendForUserSubset(tiers.filter(F.col("tier") == size).select("id_customer"), size)
+        recs = part if recs is None else recs.unionByName(part)
+    if recs is None:
+        return data.sparkSession.createDataFrame([], "id_customer bigint, id_film bigint, score double, rank int")
+    scored = recs.select("id_customer", F.explode("recommendations").alias("rec")).select(
+        "id_customer",
+        F.col("rec.id_film").cast("bigint").alias("id_film"),
+        (F.col("rec.rating") + F.lit(mean)).cast("double").alias("score"),
+    )
+    unseen = scored.join(seen, ["id_customer", "id_film"], "left_anti").join(
         db["films"].select("id_film"), "id_film", "left_semi"
     )
     order = Window.partitionBy("id_customer").orderBy(F.desc("score"), F.asc("id_film"))
