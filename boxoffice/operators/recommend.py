@@ -80,7 +80,7 @@ def candidate_tiers(users: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     counts = seen.distinct().groupBy("id_customer").agg(F.count(F.lit(1)).alias("n_seen"))
     need = F.lit(k) + F.coalesce(F.col("n_seen"), F.lit(0))
     return users.join(counts, "id_customer", "left").select(
-        "id_customer", F.shiftleft(F.lit(1), F.ceil(F.log2(need)).cast("int")).alias("tier")
+        "id_customer", F.pow(F.lit(2.0), F.ceil(F.log2(need))).cast("int").alias("tier")
     )
 
 

@@ -76,3 +76,16 @@ def test_registered_models_run_over_the_tables(spark, sf0001):
     assert recs.filter("rank > 5").count() == 0
     marks = Q.review_mark_prediction(spark, sf0001)
     assert {"predicted_mark", "split"} <= set(marks.columns)
+
+
+def test_candidate_tiers_cover_each_customer_need(spark):
+    # Made-up viewing history: customer 1 has seen 100 films, the others 0 to 3.
+    seen = spark.createDataFrame(
+        [(1, f) for f in range(100)] + [(2, 0), (3, 0), (3, 1), (3, 2), (3, 2)],
+        "id_customer bigint, id_film bigint",
+    )
+    users = spark.createDataFrame([(c,) for c in (1, 2, 3, 4)], "id_customer bigint")
+    tiers = {r.id_customer: r.tier for r in RC.candidate_tiers(users, seen, k=5).collect()}
+    needs = {1: 105, 2: 6, 3: 8, 4: 5}
+    for c, need in needs.items():
+        assert need <= tiers[c] < 2 * need
