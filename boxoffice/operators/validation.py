@@ -256,30 +256,39 @@ def _key_sql(table: str) -> str:
     return "CAST(id_customer AS VARCHAR) || ':' || CAST(id_film AS VARCHAR)" if key is None else f"CAST({key} AS VARCHAR)"
 
 
+def row_rule_conditions(table: str, rules: Iterable[str] = ROW_RULES, as_of: str = "2025-01-01"):
+    """``(column, rule, condition, value)`` SQL pieces of the row-local checks of ``table``.
+
+    A condition that is NULL passes, as a CHECK constraint does.
+    """
+    rules = set(rules)
+    if "not_null" in rules:
+        for c in S.NOT_NULL.get(table, ()):
+            yield c, "not_null", f"{c} IS NULL", "NULL::VARCHAR"
+    if "range" in rules:
+        for c, lo, hi in S.RANGES.get(table, ()):
+            cond = " OR ".join(x for x in (f"{c} < {lo}" if lo is not None else "", f"{c} > {hi}" if hi is not None else "") if x)
+            yield c, "range", cond, f"CAST({c} AS VARCHAR)"
+    if "enum" in rules:
+        for c, allowed in S.ENUMS.get(table, ()):
+            values = ", ".join(f"'{a}'" for a in allowed)
+            yield c, "enum", f"{c} NOT IN ({values})", f"CAST({c} AS VARCHAR)"
+    if "date" in rules:
+        for c, bounded in S.DATE_RULES.get(table, ()):
+            cond = f"{c} < DATE '1900-01-01'" + (f" OR {c} > DATE '{as_of}'" if bounded else "")
+            yield c, "date", cond, f"CAST({c} AS VARCHAR)"
+    if "length" in rules:
+        for c, limit in S.LENGTHS.get(table, ()):
+            yield c, "length", f"length(rtrim({c}, ' ')) > {limit}", c
+
+
 def row_rules_sql(rules: Iterable[str] = ROW_RULES, as_of: str = "2025-01-01") -> str:
     """DuckDB SQL of the row-local checks, written out rule by rule."""
-    rules = set(rules)
-    parts = []
-    for t in S.STORED_TABLES:
-        k = _key_sql(t)
-        if "not_null" in rules:
-            for c in S.NOT_NULL.get(t, ()):
-                parts.append(_violation_sql(t, c, "not_null", f"{c} IS NULL", k, "NULL::VARCHAR"))
-        if "range" in rules:
-            for c, lo, hi in S.RANGES.get(t, ()):
-                cond = " OR ".join(x for x in (f"{c} < {lo}" if lo is not None else "", f"{c} > {hi}" if hi is not None else "") if x)
-                parts.append(_violation_sql(t, c, "range", cond, k, f"CAST({c} AS VARCHAR)"))
-        if "enum" in rules:
-            for c, allowed in S.ENUMS.get(t, ()):
-                values = ", ".join(f"'{a}'" for a in allowed)
-                parts.append(_violation_sql(t, c, "enum", f"{c} NOT IN ({values})", k, f"CAST({c} AS VARCHAR)"))
-        if "date" in rules:
-            for c, bounded in S.DATE_RULES.get(t, ()):
-                cond = f"{c} < DATE '1900-01-01'" + (f" OR {c} > DATE '{as_of}'" if bounded else "")
-                parts.append(_violation_sql(t, c, "date", cond, k, f"CAST({c} AS VARCHAR)"))
-        if "length" in rules:
-            for c, limit in S.LENGTHS.get(t, ()):
-                parts.append(_violation_sql(t, c, "length", f"length(rtrim({c}, ' ')) > {limit}", k, c))
+    parts = [
+        _violation_sql(t, c, rule, cond, _key_sql(t), value)
+        for t in S.STORED_TABLES
+        for c, rule, cond, value in row_rule_conditions(t, rules, as_of)
+    ]
     return "\nUNION ALL\n".join(parts) + "\n"
 
 

@@ -88,13 +88,39 @@ def load_catalog_tables(spark: SparkSession, in_folder: str, out_folder: str, as
         write(_violation_rows(staged, table), join(out_folder, "violations", table))
         accepted[table] = stage(staged.filter(F.size("failed") == 0).select(*cols), join(out_folder, "tables", table))
         rows_read = raw.count()
-        kept = staged.count()
-        ok = accepted[table].count()
-        manifest.append((table, rows_read, rows_read - kept, ok, kept - ok))
+        counts = staged.agg(
+            F.count(F.lit(1)).alias("kept"), F.count(F.when(F.size("failed") == 0, F.lit(1))).alias("ok")
+        ).first()
+        manifest.append((table, rows_read, rows_read - counts["kept"], counts["ok"], counts["kept"] - counts["ok"]))
     result = spark.createDataFrame(manifest, ", ".join(f"{c} {'string' if c == 'table_name' else 'bigint'}" for c in MANIFEST_COLUMNS))
     return stage(result.coalesce(1), join(out_folder, "manifest"))
 
 
+def _load_catalog_sql(as_of: str = "2025-01-01") -> str:
+    steps, manifest = [], []
+    for table in S.STORED_TABLES:
+        key = S.KEYS[table]
+        steps.append(f"dist_{table} AS (SELECT {'' if key is None else 'DISTINCT '}* FROM {table})")
+        fails = [f"coalesce({cond}, false)" for _, _, cond, _ in V.row_rule_conditions(table, V.ROW_RULES, as_of)]
+        if key is not None:
+            fails.append(f"{key} IS NULL")
+            fails.append(f"{key} IN (SELECT {key} FROM dist_{table} GROUP BY {key} HAVING count(*) >= 2)")
+        for child, column, parent, parent_key in S.FOREIGN_KEYS:
+            if child == table:
+                fails.append(f"({column} IS NOT NULL AND {column} NOT IN (SELECT {parent_key} FROM acc_{parent}))")
+        steps.append(f"acc_{table} AS (SELECT * FROM dist_{table} WHERE NOT ({' OR '.join(fails)}))")
+        manifest.append(
+            f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table})::BIGINT AS rows_read, "
+            f"((SELECT count(*) FROM {table}) - (SELECT count(*) FROM dist_{table}))::BIGINT AS repeats_dropped, "
+            f"(SELECT count(*) FROM acc_{table})::BIGINT AS rows_accepted, "
+            f"((SELECT count(*) FROM dist_{table}) - (SELECT count(*) FROM acc_{table}))::BIGINT AS rows_rejected"
+        )
+    return "WITH " + ",\n".join(steps) + "\n" + "\nUNION ALL\n".join(manifest) + "\n"
+
+
+LOAD_CATALOG_TABLES_SQL = _load_catalog_sql()
+
+
 def ingest_ticket_uploads(
     spark: SparkSession,
     uploads: DataFrame,

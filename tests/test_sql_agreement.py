@@ -80,6 +80,7 @@ BATCH = [
     ("ingest_ticket_uploads", Q.ingest_ticket_uploads, U.INGEST_TICKET_UPLOADS_SQL),
     ("apply_ticket_changes", Q.apply_ticket_changes, C.APPLY_TICKET_CHANGES_SQL),
     ("summary_drift", Q.summary_drift, SU.SUMMARY_DRIFT_SQL),
+    ("load_catalog_tables", Q.load_catalog_tables, J.LOAD_CATALOG_TABLES_SQL),
     ("add_cinemas", Q.add_cinemas, J.ADD_CINEMAS_SQL),
     ("publish_for_role", Q.publish_for_role, J.PUBLISH_FOR_ROLE_SQL),
     ("box_office_reports", Q.box_office_reports, J.BOX_OFFICE_REPORTS_SQL),
