@@ -22,7 +22,7 @@ def audit_rows(changes: DataFrame) -> DataFrame:
 
 def ticket_audit_log(changes: DataFrame) -> DataFrame:
     """One log row per distinct change."""
-    return audit_rows(dedupe_changes(changes))
+    return audit_rows(dedupe_changes(changes.select("change_id", "ts", "op")))
 
 
 TICKET_AUDIT_LOG_SQL = """
@@ -33,7 +33,7 @@ SELECT ts AS time, op AS operation FROM (SELECT DISTINCT ON (change_id) * FROM t
 def audit_log_daily_counts(changes: DataFrame) -> DataFrame:
     """Distinct changes per calendar day of ``ts`` (no time zone shift) and operation."""
     return (
-        dedupe_changes(changes)
+        dedupe_changes(changes.select("change_id", "ts", "op"))
         .groupBy(F.to_date("ts").alias("change_day"), F.col("op").alias("operation"))
         .agg(F.count(F.lit(1)).alias("changes"))
     )

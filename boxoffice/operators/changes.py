@@ -25,6 +25,20 @@ def dedupe_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
+def narrow(changes: DataFrame, *fields: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``change_id``, ``op``, the ``keep`` columns and both images cut down to ``fields``.
+
+    Used before :func:`dedupe_changes` by jobs that read only a few image
+    fields: the Parquet scan then reads only those nested fields and the
+    de-duplicating shuffle carries only them.
+    """
+    def cut(image_col: str) -> Column:
+        row = F.col(image_col)
+        return F.when(row.isNotNull(), F.struct(*[row[f].alias(f) for f in fields])).alias(image_col)
+
+    return changes.select("change_id", "op", *keep, cut("old_row"), cut("new_row"))
+
+
 DEDUPE_CHANGE_FEED_SQL = """
 SELECT change_id, ts, op, role, old_row, new_row
 FROM (SELECT *, row_number() OVER (PARTITION BY change_id) AS k FROM ticket_changes)

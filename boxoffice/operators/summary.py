@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxoffice.functions.venue import sales_by_session, session_venues
-from boxoffice.operators.changes import APPLY_ALL_CHANGES_SQL, DELETE, INSERT, UPDATE, apply_changes, dedupe_changes
+from boxoffice.operators.changes import (
+    APPLY_ALL_CHANGES_SQL,
+    DELETE,
+    INSERT,
+    UPDATE,
+    apply_changes,
+    dedupe_changes,
+    narrow,
+)
 
 
 def _zero() -> Column:
@@ -152,7 +160,8 @@ def summary_after(
     snapshot.  All roles count; screening by role is the caller's choice.
     """
     start = summary if summary is not None else cinema_summary(db, ordered=False)
-    deltas = venue_deltas(db, dedupe_changes(db["ticket_changes"]), ops=ops, on_update=on_update)
+    feed = dedupe_changes(narrow(db["ticket_changes"], "id_session", "price"))
+    deltas = venue_deltas(db, feed, ops=ops, on_update=on_update)
     return apply_deltas(start, deltas)
 
 
@@ -219,7 +228,8 @@ def moved_tickets(db: Mapping[str, DataFrame]) -> DataFrame:
     venues = session_venues(db["screenings"], db["halls"], db["cinemas"])
     old_v = venues.select(F.col("id_session").alias("old_session"), F.col("id_cinema").alias("from_cinema"))
     new_v = venues.select(F.col("id_session").alias("new_session"), F.col("id_cinema").alias("to_cinema"))
-    updates = dedupe_changes(db["ticket_changes"]).filter(F.col("op") == UPDATE).select(
+    feed = narrow(db["ticket_changes"], "id_ticket", "id_session", "price")
+    updates = dedupe_changes(feed).filter(F.col("op") == UPDATE).select(
         "change_id",
         F.col("new_row.id_ticket").alias("id_ticket"),
         F.col("old_row.id_session").alias("old_session"),

@@ -26,7 +26,7 @@ def start_audit_log(
     the checkpoint keeps offsets and seen change ids, so a restart writes
     no row twice and loses none.
     """
-    rows = audit_rows(distinct_changes(changes, dedupe_horizon))
+    rows = audit_rows(distinct_changes(changes.select("change_id", "ts", "op"), dedupe_horizon))
     return _start(rows, checkpoint, trigger).format("parquet").outputMode("append").option("path", out_path).start()
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxoffice import schema as S
+from boxoffice.operators.changes import narrow
 from boxoffice.operators.summary import apply_deltas, signed_images
 from boxoffice.plans.workspace import join, read_if_exists, stage
 from boxoffice.streaming.common import distinct_changes, epoch_writer, latest_epoch, read_epochs
@@ -43,7 +44,7 @@ def start_cinema_summary(
     if start_table is None:
         start_table = stage(start.select(*S.CINEMA_SUMMARY.fieldNames()), start_path)
     deltas = (
-        signed_images(distinct_changes(changes, dedupe_horizon))
+        signed_images(distinct_changes(narrow(changes, "id_session", "price", keep=("ts",)), dedupe_horizon))
         .join(venues, "id_session")
         .groupBy("id_cinema")
         .agg(F.sum("revenue").alias("revenue"), F.sum("tickets").alias("tickets"))
@@ -85,7 +86,7 @@ def start_hourly_revenue(
     changes within it still count; state for older hours is dropped.  Each
     micro-batch writes the hours it changed to ``<out_path>/epoch=<id>``.
     """
-    timed = distinct_changes(changes, lateness).withColumn("hour_start", F.date_trunc("hour", F.col("ts")))
+    timed = distinct_changes(narrow(changes, "id_session", "price", keep=("ts",)), lateness).withColumn("hour_start", F.date_trunc("hour", F.col("ts")))
     images = signed_images(timed.select("op", "old_row", "new_row", "hour_start", "event_time"), keep=("hour_start", "event_time"))
     totals = (
         images.join(venues, "id_session")
