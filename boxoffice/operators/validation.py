@@ -168,12 +168,36 @@ def check_primary_key(db: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames, db["cinemas"].sparkSession)
 
 
+# Most missing parent ids joined back to a child table by broadcast (8 bytes
+# each); a larger set is joined with a shuffle instead.
+BROADCAST_MISSING_IDS = 2_000_000
+
+
+def missing_references(child: DataFrame, column: str, parent_keys: DataFrame, parent_key: str) -> DataFrame:
+    """Distinct non-NULL values of ``child.column`` that no parent key holds."""
+    ids = child.select(column).filter(F.col(column).isNotNull()).distinct()
+    return ids.join(parent_keys.select(F.col(parent_key).alias(column)), column, "left_anti")
+
+
+def size_checked(keys: DataFrame, limit: int | None = None) -> DataFrame:
+    """``keys`` marked for broadcast when counting shows at most ``limit`` rows.
+
+    ``limit`` defaults to :data:`BROADCAST_MISSING_IDS`.
+    """
+    bound = BROADCAST_MISSING_IDS if limit is None else limit
+    return F.broadcast(keys) if keys.count() <= bound else keys
+
+
 def reference_violations(child: DataFrame, table: str, column: str, parent_keys: DataFrame, parent_key: str) -> DataFrame:
-    """Rows of ``child`` whose non-NULL ``column`` names no parent key."""
-    keys = parent_keys.select(F.col(parent_key).alias(column))
+    """Rows of ``child`` whose non-NULL ``column`` names no parent key.
+
+    The missing ids are found from the child's distinct ids, so the child
+    table itself is only scanned and joined to that (normally small) set,
+    not shuffled by ``column``; hot ids collapse in the distinct step.
+    """
+    missing = size_checked(missing_references(child, column, parent_keys, parent_key))
     return (
-        child.filter(F.col(column).isNotNull())
-        .join(keys, column, "left_anti")
+        child.join(missing, column, "left_semi")
         .select(
             F.lit(table).alias("table_name"),
             F.lit(column).alias("column_name"),

@@ -74,12 +74,10 @@ def load_catalog_tables(spark: SparkSession, in_folder: str, out_folder: str, as
         for child, column, parent, parent_key in S.FOREIGN_KEYS:
             if child != table:
                 continue
-            flag = f"_has_{column}"
-            parents = accepted[parent].select(F.col(parent_key).alias(column)).distinct().withColumn(flag, F.lit(True))
-            flagged = flagged.join(parents, column, "left")
-            extra.append(
-                F.when(F.col(column).isNotNull() & F.col(flag).isNull(), _cell(column, "foreign_key", F.col(column)))
-            )
+            flag = f"_missing_{column}"
+            missing = V.size_checked(V.missing_references(rows, column, accepted[parent], parent_key))
+            flagged = flagged.join(missing.withColumn(flag, F.lit(True)), column, "left")
+            extra.append(F.when(F.col(flag).isNotNull(), _cell(column, "foreign_key", F.col(column))))
         failed = F.concat("_row", F.filter(F.array(*extra), lambda x: x.isNotNull())) if extra else F.col("_row")
         staged = stage(
             flagged.select(*cols, V.row_key(table).alias("row_key"), failed.alias("failed")),
