@@ -188,14 +188,36 @@ def size_checked(keys: DataFrame, limit: int | None = None) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= bound else keys
 
 
-def reference_violations(child: DataFrame, table: str, column: str, parent_keys: DataFrame, parent_key: str) -> DataFrame:
+def size_checked_together(key_sets: list[DataFrame], limit: int | None = None) -> list[DataFrame]:
+    """:func:`size_checked` for several key sets, counted in one job."""
+    bound = BROADCAST_MISSING_IDS if limit is None else limit
+    if not key_sets:
+        return []
+    labelled = [keys.select(F.lit(i).alias("_set")) for i, keys in enumerate(key_sets)]
+    union = labelled[0]
+    for part in labelled[1:]:
+        union = union.unionByName(part)
+    counts = {r["_set"]: r["n"] for r in union.groupBy("_set").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(keys) if counts.get(i, 0) <= bound else keys for i, keys in enumerate(key_sets)]
+
+
+def reference_violations(
+    child: DataFrame,
+    table: str,
+    column: str,
+    parent_keys: DataFrame,
+    parent_key: str,
+    missing: DataFrame | None = None,
+) -> DataFrame:
     """Rows of ``child`` whose non-NULL ``column`` names no parent key.
 
     The missing ids are found from the child's distinct ids, so the child
     table itself is only scanned and joined to that (normally small) set,
     not shuffled by ``column``; hot ids collapse in the distinct step.
+    ``missing`` may be given already size-checked.
     """
-    missing = size_checked(missing_references(child, column, parent_keys, parent_key))
+    if missing is None:
+        missing = size_checked(missing_references(child, column, parent_keys, parent_key))
     return (
         child.join(missing, column, "left_semi")
         .select(
@@ -209,9 +231,12 @@ def reference_violations(child: DataFrame, table: str, column: str, parent_keys:
 
 
 def check_foreign_keys(db: Mapping[str, DataFrame]) -> DataFrame:
+    missing = size_checked_together(
+        [missing_references(db[child], col, db[parent], pkey) for child, col, parent, pkey in S.FOREIGN_KEYS]
+    )
     frames = [
-        reference_violations(db[child], child, col, db[parent], pkey)
-        for child, col, parent, pkey in S.FOREIGN_KEYS
+        reference_violations(db[child], child, col, db[parent], pkey, keys)
+        for (child, col, parent, pkey), keys in zip(S.FOREIGN_KEYS, missing)
     ]
     return _union(frames, db["cinemas"].sparkSession)
 
