@@ -104,7 +104,7 @@ WITH feed AS (
 ordered AS (
   SELECT *, lag(op) OVER w AS prev_op, lag(new_row) OVER w AS prev_row, row_number() OVER w = 1 AS first
   FROM feed WINDOW w AS (PARTITION BY id_ticket ORDER BY change_id)),
-judged AS (
+assessed AS (
   SELECT o.*,
     CASE WHEN first THEN EXISTS (SELECT 1 FROM tickets t WHERE t.id_ticket = o.id_ticket)
          ELSE prev_op <> 'DELETE' END AS live,
@@ -126,6 +126,6 @@ SELECT change_id, id_ticket, op,
   CASE WHEN op = 'INSERT' AND live THEN 'insert_exists'
        WHEN op <> 'INSERT' AND NOT live THEN 'not_live'
        WHEN op <> 'INSERT' AND stale THEN 'stale_image' END AS reason
-FROM judged
+FROM assessed
 WHERE (op = 'INSERT' AND live) OR (op <> 'INSERT' AND (NOT live OR stale))
 """

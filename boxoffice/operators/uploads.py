@@ -2,7 +2,7 @@
 
 An upload line carries ``src_file`` and ``line_no`` and the six ticket
 values as text.  :func:`conform` converts every line and lists the columns
-that failed to convert, :func:`judge` applies the ticket rules to a
+that failed to convert, :func:`assess` applies the ticket rules to a
 converted batch, and :func:`accepted_tickets` keeps the lines that pass.
 
 Lookups against stored tables go from the big table to the batch: the
@@ -60,7 +60,7 @@ def _known(stored: DataFrame, column: str, batch: DataFrame, flag: str) -> DataF
     return stored.select(column).join(wanted, column, "left_semi").distinct().withColumn(flag, F.lit(True))
 
 
-def judge(
+def assess(
     converted: DataFrame,
     tickets: DataFrame,
     viewers: DataFrame,
@@ -103,8 +103,8 @@ def judge(
 
 def validate_batch(uploads: DataFrame, tickets: DataFrame, viewers: DataFrame, screenings: DataFrame, as_of=None) -> DataFrame:
     """``(src_file, line_no, accepted, failed)`` for every upload row, repeats included."""
-    judged = judge(conform(uploads), tickets, viewers, screenings, as_of)
-    return judged.select("src_file", "line_no", "accepted", F.col("failed_rules").alias("failed"))
+    assessed = assess(conform(uploads), tickets, viewers, screenings, as_of)
+    return assessed.select("src_file", "line_no", "accepted", F.col("failed_rules").alias("failed"))
 
 
 def distinct_lines(uploads: DataFrame) -> DataFrame:
@@ -114,8 +114,8 @@ def distinct_lines(uploads: DataFrame) -> DataFrame:
 
 def accepted_tickets(uploads: DataFrame, tickets: DataFrame, viewers: DataFrame, screenings: DataFrame, as_of=None) -> DataFrame:
     """Typed ticket rows of the distinct upload lines that pass every rule."""
-    judged = judge(conform(distinct_lines(uploads)), tickets, viewers, screenings, as_of)
-    return judged.filter("accepted").select(*S.TICKET_COLUMNS)
+    assessed = assess(conform(distinct_lines(uploads)), tickets, viewers, screenings, as_of)
+    return assessed.filter("accepted").select(*S.TICKET_COLUMNS)
 
 
 def _clean_sql(c: str) -> str:
@@ -154,7 +154,7 @@ def _conform_sql() -> str:
 CONFORM_TABLE_SQL = _conform_sql().replace("{source}", "ticket_uploads") + "\n"
 
 
-def _judge_sql(source: str) -> str:
+def _assess_sql(source: str) -> str:
     return f"""
 WITH c AS ({_conform_sql().replace("{source}", source)}),
 held AS (SELECT id_ticket, count(*) AS n FROM c WHERE id_ticket IS NOT NULL GROUP BY id_ticket),
@@ -174,9 +174,9 @@ j AS (
 """
 
 
-VALIDATE_BATCH_SQL = _judge_sql("ticket_uploads") + "SELECT src_file, line_no, len(failed_rules) = 0 AS accepted, failed_rules AS failed FROM j\n"
+VALIDATE_BATCH_SQL = _assess_sql("ticket_uploads") + "SELECT src_file, line_no, len(failed_rules) = 0 AS accepted, failed_rules AS failed FROM j\n"
 
 INGEST_TICKET_UPLOADS_SQL = (
-    _judge_sql("(SELECT DISTINCT ON (src_file, line_no) * FROM ticket_uploads)")
+    _assess_sql("(SELECT DISTINCT ON (src_file, line_no) * FROM ticket_uploads)")
     + "SELECT id_ticket, id_customer, id_session, buy_time, price, place FROM j WHERE len(failed_rules) = 0\n"
 )

@@ -153,20 +153,20 @@ def ingest_ticket_uploads(
         known = tickets.select(*S.TICKET_COLUMNS)
         if appended is not None:
             known = known.unionByName(appended)
-        judged = stage(
-            U.judge(U.conform(lines), known, viewers, screenings, as_of), join(out_folder, "_staging", batch)
+        assessed = stage(
+            U.assess(U.conform(lines), known, viewers, screenings, as_of), join(out_folder, "_staging", batch)
         )
-        good = judged.filter("accepted").select(*S.TICKET_COLUMNS)
+        good = assessed.filter("accepted").select(*S.TICKET_COLUMNS)
         write(good, join(appended_path, batch))
         write(
-            judged.filter(~F.col("accepted")).select("src_file", "line_no", *S.TICKET_COLUMNS, "failed", "failed_rules"),
+            assessed.filter(~F.col("accepted")).select("src_file", "line_no", *S.TICKET_COLUMNS, "failed", "failed_rules"),
             join(out_folder, "quarantine", batch),
         )
         stamp = F.lit(ts) if ts is not None else F.localtimestamp()
         change = C.change_rows(good.select(C.ticket_struct().alias("new")), C.INSERT, stamp)
         change = stage(change, join(out_folder, "changes", batch))
         write(A.audit_rows(change), join(out_folder, "ticket_log", batch))
-        write(judged.select("src_file", "line_no"), join(out_folder, "ledger", batch))
+        write(assessed.select("src_file", "line_no"), join(out_folder, "ledger", batch))
     appended = read_if_exists(spark, appended_path, S.TICKETS)
     return appended if appended is not None else spark.createDataFrame([], S.TICKETS)
 
@@ -357,9 +357,9 @@ def add_cinemas(
     (rejected rows with failed rules) and ``cinema_summary`` (rows seeded
     only for venues that lack one).  Returns the summary.
     """
-    judged = stage(cinema_batch_rules(batch, cinemas), join(out_folder, "_staging", "cinemas"))
-    good = judged.filter(F.size("failed") == 0).drop("failed")
-    write(judged.filter(F.size("failed") > 0), join(out_folder, "quarantine"))
+    assessed = stage(cinema_batch_rules(batch, cinemas), join(out_folder, "_staging", "cinemas"))
+    good = assessed.filter(F.size("failed") == 0).drop("failed")
+    write(assessed.filter(F.size("failed") > 0), join(out_folder, "quarantine"))
     venues = good if cinemas is None else cinemas.select(*good.columns).unionByName(good)
     write(venues, join(out_folder, "cinemas"))
     return stage(SU.seed_summary(good, summary), join(out_folder, "cinema_summary"))

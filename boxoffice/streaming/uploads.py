@@ -3,7 +3,7 @@
 The file source hands each new upload file to one micro-batch and records
 it in the checkpoint, so a restart never reads a file twice.  Exact
 re-sends of a line (same file and line number) are dropped through state,
-also across micro-batches.  Each micro-batch is converted and judged like
+also across micro-batches.  Each micro-batch is converted and assessed like
 the batch ingest; ids already stored or accepted by an earlier micro-batch
 count as taken.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxoffice import schema as S
-from boxoffice.operators.uploads import conform, judge
+from boxoffice.operators.uploads import conform, assess
 from boxoffice.plans.workspace import join
 from boxoffice.streaming.common import read_epochs
 
@@ -40,16 +40,16 @@ def start_upload_ingest(
         known = tickets.select(*S.TICKET_COLUMNS)
         if earlier is not None:
             known = known.unionByName(earlier.filter(F.col("epoch") < epoch_id).select(*S.TICKET_COLUMNS))
-        judged = judge(conform(batch), known, viewers, screenings, as_of).persist()
+        assessed = assess(conform(batch), known, viewers, screenings, as_of).persist()
         try:
-            judged.filter("accepted").select(*S.TICKET_COLUMNS).write.mode("overwrite").parquet(
+            assessed.filter("accepted").select(*S.TICKET_COLUMNS).write.mode("overwrite").parquet(
                 join(accepted_path, f"epoch={epoch_id}")
             )
-            judged.filter(~F.col("accepted")).select(
+            assessed.filter(~F.col("accepted")).select(
                 "src_file", "line_no", *S.TICKET_COLUMNS, "failed", "failed_rules"
             ).write.mode("overwrite").parquet(join(out_path, "quarantine", f"epoch={epoch_id}"))
         finally:
-            judged.unpersist()
+            assessed.unpersist()
 
     return (
         lines.writeStream.foreachBatch(write)
