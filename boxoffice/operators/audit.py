@@ -8,10 +8,11 @@ change (same ``change_id``) collapse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxoffice import schema as S
+from boxoffice.functions.ordering import with_previous
 from boxoffice.operators.changes import DELETE, INSERT, dedupe_changes, image
 
 
@@ -53,7 +54,7 @@ def _same_row(a: str, b: str):
     return cond
 
 
-def check_feed_continuity(tickets: DataFrame, changes: DataFrame) -> DataFrame:
+def check_feed_continuity(tickets: DataFrame, changes: DataFrame, chunk: int | None = None) -> DataFrame:
     """Changes whose before-image does not follow from the ticket as it stood.
 
     Changes are grouped by the id of their image and ordered by ``change_id``.
@@ -63,19 +64,19 @@ def check_feed_continuity(tickets: DataFrame, changes: DataFrame) -> DataFrame:
     an id that is not live) and ``stale_image`` (``old_row`` differs from the
     previous new image or, for a first change, from every snapshot row).
 
-    The window is partitioned by ticket id, so each partition holds one
-    ticket's own history.
+    Each change finds its predecessor with :func:`with_previous`, which
+    splits a ticket's history into bounded chunks, so a ticket changed very
+    often is not handled by one task.  ``chunk`` overrides the chunk width
+    of ``change_id`` values.
     """
     feed = dedupe_changes(changes).select(
         "change_id", "op", "old_row", "new_row",
         image(F.col("op"), F.col("old_row"), F.col("new_row"))["id_ticket"].alias("id_ticket"),
     )
-    w = Window.partitionBy("id_ticket").orderBy("change_id")
-    ordered = feed.select(
-        "*",
-        F.lag("op").over(w).alias("prev_op"),
-        F.lag("new_row").over(w).alias("prev_row"),
-        (F.row_number().over(w) == 1).alias("first"),
+    ordered = (
+        with_previous(feed, "id_ticket", "change_id", ("op", "new_row"), width=chunk)
+        .withColumnRenamed("prev_new_row", "prev_row")
+        .withColumnRenamed("is_first", "first")
     )
     stored_ids = tickets.select("id_ticket").distinct().select("id_ticket", F.lit(True).alias("stored"))
     stored_rows = tickets.select(F.struct(*S.TICKET_COLUMNS).alias("stored_row"))
