@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxoffice import schema as S
+from boxoffice.functions.keys import size_checked
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 PRIVILEGES = (INSERT, UPDATE, DELETE, "SELECT")
@@ -101,10 +102,12 @@ def apply_changes(tickets: DataFrame, changes: DataFrame) -> DataFrame:
     Every snapshot row of a touched id is replaced by the new image of its
     latest change, or removed when that change is a DELETE; untouched rows
     stay exactly as stored, repeats included.  Arrival order and ``ts`` play
-    no part.
+    no part.  The touched ids are broadcast when their count allows, so the
+    snapshot is scanned once and not shuffled.
     """
     latest = latest_per_ticket(changes)
-    kept = tickets.select(*S.TICKET_COLUMNS).join(latest.select("id_ticket"), "id_ticket", "left_anti")
+    touched = size_checked(latest.select("id_ticket"))
+    kept = tickets.select(*S.TICKET_COLUMNS).join(touched, "id_ticket", "left_anti")
     upserts = latest.filter(~F.col("deleted")).select("row.*")
     return kept.unionByName(upserts)
 

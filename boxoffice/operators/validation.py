@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxoffice import schema as S
+from boxoffice.functions.keys import size_checked, size_checked_together
 
 ROW_RULES = ("not_null", "range", "enum", "date", "length")
 
@@ -168,39 +169,12 @@ def check_primary_key(db: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames, db["cinemas"].sparkSession)
 
 
-# Most missing parent ids joined back to a child table by broadcast (8 bytes
-# each); a larger set is joined with a shuffle instead.
-BROADCAST_MISSING_IDS = 2_000_000
-
-
 def missing_references(child: DataFrame, column: str, parent_keys: DataFrame, parent_key: str) -> DataFrame:
     """Distinct non-NULL values of ``child.column`` that no parent key holds."""
     ids = child.select(column).filter(F.col(column).isNotNull()).distinct()
     return ids.join(parent_keys.select(F.col(parent_key).alias(column)), column, "left_anti")
 
 
-def size_checked(keys: DataFrame, limit: int | None = None) -> DataFrame:
-    """``keys`` marked for broadcast when counting shows at most ``limit`` rows.
-
-    ``limit`` defaults to :data:`BROADCAST_MISSING_IDS`.
-    """
-    bound = BROADCAST_MISSING_IDS if limit is None else limit
-    return F.broadcast(keys) if keys.count() <= bound else keys
-
-
-def size_checked_together(key_sets: list[DataFrame], limit: int | None = None) -> list[DataFrame]:
-    """:func:`size_checked` for several key sets, counted in one job."""
-    bound = BROADCAST_MISSING_IDS if limit is None else limit
-    if not key_sets:
-        return []
-    labelled = [keys.select(F.lit(i).alias("_set")) for i, keys in enumerate(key_sets)]
-    union = labelled[0]
-    for part in labelled[1:]:
-        union = union.unionByName(part)
-    counts = {r["_set"]: r["n"] for r in union.groupBy("_set").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [F.broadcast(keys) if counts.get(i, 0) <= bound else keys for i, keys in enumerate(key_sets)]
-
-
 def reference_violations(
     child: DataFrame,
     table: str,

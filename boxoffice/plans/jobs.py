@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice import schema as S
+from boxoffice.functions.keys import size_checked
 from boxoffice.operators import audit as A
 from boxoffice.operators import changes as C
 from boxoffice.operators import reports as R
@@ -75,7 +76,7 @@ def load_catalog_tables(spark: SparkSession, in_folder: str, out_folder: str, as
             if child != table:
                 continue
             flag = f"_missing_{column}"
-            missing = V.size_checked(V.missing_references(rows, column, accepted[parent], parent_key))
+            missing = size_checked(V.missing_references(rows, column, accepted[parent], parent_key))
             flagged = flagged.join(missing.withColumn(flag, F.lit(True)), column, "left")
             extra.append(F.when(F.col(flag).isNotNull(), _cell(column, "foreign_key", F.col(column))))
         failed = F.concat("_row", F.filter(F.array(*extra), lambda x: x.isNotNull())) if extra else F.col("_row")

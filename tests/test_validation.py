@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from boxoffice.functions import keys
 from boxoffice.operators import validation as V
 from conftest import rows_of
 
@@ -18,7 +19,7 @@ def test_reference_check_same_with_and_without_broadcast(spark, monkeypatch):
     small = V.reference_violations(tickets, "tickets", "id_customer", viewers, "id_customer")
     assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
     broadcast = small.collect()
-    monkeypatch.setattr(V, "BROADCAST_MISSING_IDS", 0)
+    monkeypatch.setattr(keys, "BROADCAST_KEYS", 0)
     large = V.reference_violations(tickets, "tickets", "id_customer", viewers, "id_customer")
     shuffled = large.collect()
     assert rows_of(broadcast) == rows_of(shuffled)
