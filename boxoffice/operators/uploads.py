@@ -6,9 +6,9 @@ that failed to convert, :func:`assess` applies the ticket rules to a
 converted batch, and :func:`accepted_tickets` keeps the lines that pass.
 
 Lookups against stored tables go from the big table to the batch: the
-stored ids are semi-joined with the batch's distinct ids (the batch side is
-small and gets broadcast when Spark's size check allows), so a large ticket
-or customer table is scanned once and never shuffled whole.
+stored ids are semi-joined with the batch's distinct ids, which are
+broadcast when counting shows they are few, so a large ticket or customer
+table is scanned once and never shuffled whole.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxoffice import schema as S
+from boxoffice.functions.keys import size_checked_together
 from boxoffice.functions.convert import clean_text, to_date, to_integer
 
 # Converted column, its type, in the order failures are listed.
@@ -54,9 +55,8 @@ def conform(uploads: DataFrame) -> DataFrame:
     return uploads.select("src_file", "line_no", *typed.values(), failed.alias("failed"))
 
 
-def _known(stored: DataFrame, column: str, batch: DataFrame, flag: str) -> DataFrame:
-    """Distinct batch values of ``column`` present in ``stored``, flagged true."""
-    wanted = batch.select(column).filter(F.col(column).isNotNull()).distinct()
+def _known(stored: DataFrame, column: str, wanted: DataFrame, flag: str) -> DataFrame:
+    """Distinct ``wanted`` values of ``column`` present in ``stored``, flagged true."""
     return stored.select(column).join(wanted, column, "left_semi").distinct().withColumn(flag, F.lit(True))
 
 
@@ -79,10 +79,13 @@ def assess(
         .groupBy("id_ticket")
         .agg(F.count(F.lit(1)).alias("_holders"))
     )
+    customers, sessions, ids = size_checked_together(
+        [converted.select(c).filter(F.col(c).isNotNull()).distinct() for c in ("id_customer", "id_session", "id_ticket")]
+    )
     flagged = (
-        converted.join(_known(viewers, "id_customer", converted, "_customer"), "id_customer", "left")
-        .join(_known(screenings, "id_session", converted, "_session"), "id_session", "left")
-        .join(_known(tickets, "id_ticket", converted, "_stored"), "id_ticket", "left")
+        converted.join(_known(viewers, "id_customer", customers, "_customer"), "id_customer", "left")
+        .join(_known(screenings, "id_session", sessions, "_session"), "id_session", "left")
+        .join(_known(tickets, "id_ticket", ids, "_stored"), "id_ticket", "left")
         .join(held, "id_ticket", "left")
     )
     no = F.lit(False)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxoffice import schema as S
-from boxoffice.operators.uploads import conform, assess
+from boxoffice.operators.uploads import assess, conform
 from boxoffice.plans.workspace import join
 from boxoffice.streaming.common import read_epochs
 
