@@ -227,7 +227,8 @@ def check_parent_removal(db: Mapping[str, DataFrame], table: str, removed: DataF
     for child, col, parent, pkey in S.FOREIGN_KEYS:
         if parent != table:
             continue
-        in_use = ids.join(db[child].select(F.col(col).alias(key)), key, "left_semi")
+        used = db[child].select(F.col(col).alias(key)).filter(F.col(key).isNotNull()).distinct()
+        in_use = ids.join(used, key, "left_semi")
         frames.append(
             in_use.select(
                 F.lit(table).alias("table_name"),
