@@ -154,9 +154,8 @@ def ingest_ticket_uploads(
         known = tickets.select(*S.TICKET_COLUMNS)
         if appended is not None:
             known = known.unionByName(appended)
-        assessed = stage(
-            U.assess(U.conform(lines), known, viewers, screenings, as_of), join(out_folder, "_staging", batch)
-        )
+        converted = stage(U.conform(lines), join(out_folder, "_staging", "converted", batch))
+        assessed = stage(U.assess(converted, known, viewers, screenings, as_of), join(out_folder, "_staging", batch))
         good = assessed.filter("accepted").select(*S.TICKET_COLUMNS)
         write(good, join(appended_path, batch))
         write(
