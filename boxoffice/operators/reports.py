@@ -167,11 +167,17 @@ WHERE h.specification = 'vip'
 
 
 def _customer_venue_attribute(db: Mapping[str, DataFrame], attribute: str) -> DataFrame:
-    """Distinct ``(id_customer, value)`` of a venue attribute the customer visited."""
-    visits = db["tickets"].select("id_customer", "id_session").distinct()
+    """Distinct ``(id_customer, value)`` of a venue attribute the customer visited.
+
+    Each screening gets its venue's value first; ticket rows then meet that
+    per-screening table once and collapse straight to distinct pairs,
+    combined map-side, without an earlier pass over ``(customer, screening)``.
+    """
     venues = session_venues(db["screenings"], db["halls"])
     attr = db["cinemas"].select("id_cinema", F.col(attribute).alias("value")).filter(F.col("value").isNotNull())
-    return visits.join(venues, "id_session").join(attr, "id_cinema").select("id_customer", "value").distinct()
+    session_values = venues.join(attr, "id_cinema").select("id_session", "value")
+    visits = db["tickets"].select("id_customer", "id_session")
+    return visits.join(session_values, "id_session").select("id_customer", "value").distinct()
 
 
 def _customers_across(db: Mapping[str, DataFrame], attribute: str, out: str, at_least: int) -> DataFrame:
