@@ -9,7 +9,6 @@ between driver and executors.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
 from pyspark.errors import AnalysisException
