@@ -29,6 +29,7 @@ def _setup(spark: SparkSession, folder: str, job: str, table: str = "ticket_chan
 
 
 def stream_cinema_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Venue totals kept current while the change feed streams in, from the snapshot totals."""
     db, changes, run = _setup(spark, folder, "stream_cinema_summary")
     out = join(run, "summary")
     venues = session_venues(db["screenings"], db["halls"])
@@ -37,6 +38,7 @@ def stream_cinema_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ticket_audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """One audit log row appended per distinct change of the streamed feed."""
     _, changes, run = _setup(spark, folder, "stream_ticket_audit_log")
     out = join(run, "ticket_log")
     run_to_end(start_audit_log(changes, out, join(run, "checkpoint")))
@@ -44,6 +46,7 @@ def stream_ticket_audit_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ticket_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The ticket table kept current by upserting each streamed change into the snapshot."""
     db, changes, run = _setup(spark, folder, "stream_ticket_snapshot")
     out = join(run, "upserts")
     run_to_end(start_ticket_upserts(changes, out, join(run, "checkpoint")))
@@ -51,6 +54,7 @@ def stream_ticket_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_cinema_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue and tickets per venue and hour of the streamed feed, late changes included."""
     db, changes, run = _setup(spark, folder, "stream_hourly_cinema_revenue")
     out = join(run, "hourly")
     venues = session_venues(db["screenings"], db["halls"])
@@ -59,6 +63,7 @@ def stream_hourly_cinema_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_screened_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The streamed feed split into allowed changes and a quarantine, by the role grants."""
     db, changes, run = _setup(spark, folder, "stream_screened_changes")
     out = join(run, "screened")
     run_to_end(start_screened_changes(changes, db["role_grants"], out, join(run, "checkpoint")))
@@ -66,6 +71,7 @@ def stream_screened_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_underage_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """New sales to customers younger than the film's minimum age, flagged as they stream in."""
     db, changes, run = _setup(spark, folder, "stream_underage_alerts")
     out = join(run, "alerts")
     limits = session_films(db["screenings"], db["films"], "min_age")
@@ -74,6 +80,7 @@ def stream_underage_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_validated_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Upload files ingested as they arrive: converted, checked, bad lines quarantined."""
     db, uploads, run = _setup(spark, folder, "stream_validated_uploads", "ticket_uploads")
     out = join(run, "uploads")
     run_to_end(
