@@ -105,7 +105,7 @@ CONFORMED_UPLOADS = StructType(
     + list(TICKETS.fields)
     + [StructField("failed", ArrayType(StringType(), True))]
 )
-BATCH_VERDICT = _struct(
+BATCH_OUTCOME = _struct(
     ("src_file", StringType()),
     ("line_no", IntegerType()),
     ("accepted", BooleanType()),
