@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice import schema as S
-from boxoffice.functions.keys import size_checked
+from boxoffice.functions.keys import size_checked_together
 from boxoffice.operators import audit as A
 from boxoffice.operators import changes as C
 from boxoffice.operators import reports as R
@@ -72,11 +72,12 @@ def load_catalog_tables(spark: SparkSession, in_folder: str, out_folder: str, as
                 F.when(F.col(key).isNull(), _cell(key, "primary_key", F.lit(None)))
                 .when(F.col("_holders") >= 2, _cell(key, "primary_key", F.col("_holders")))
             )
-        for child, column, parent, parent_key in S.FOREIGN_KEYS:
-            if child != table:
-                continue
+        references = [(column, parent, key_) for child, column, parent, key_ in S.FOREIGN_KEYS if child == table]
+        missing_sets = size_checked_together(
+            [V.missing_references(rows, column, accepted[parent], key_) for column, parent, key_ in references]
+        )
+        for (column, _, _), missing in zip(references, missing_sets):
             flag = f"_missing_{column}"
-            missing = size_checked(V.missing_references(rows, column, accepted[parent], parent_key))
             flagged = flagged.join(missing.withColumn(flag, F.lit(True)), column, "left")
             extra.append(F.when(F.col(flag).isNotNull(), _cell(column, "foreign_key", F.col(column))))
         failed = F.concat("_row", F.filter(F.array(*extra), lambda x: x.isNotNull())) if extra else F.col("_row")
