@@ -96,6 +96,13 @@ def load_catalog_tables(spark: SparkSession, in_folder: str, out_folder: str, as
     return stage(result.coalesce(1), join(out_folder, "manifest"))
 
 
+ON_ERROR_MODES = ("quarantine", "fail")
+
+
+class BatchRejected(ValueError):
+    """A batch refused whole because some of its lines broke a rule."""
+
+
 def _load_catalog_sql(as_of: str = "2025-01-01") -> str:
     steps, manifest = [], []
     for table in S.STORED_TABLES:
@@ -130,9 +137,15 @@ def ingest_ticket_uploads(
     out_folder: str,
     as_of=None,
     ts: dt.datetime | None = None,
+    on_error: str = "quarantine",
 ) -> DataFrame:
     """Loads new upload lines into the ticket table kept under ``out_folder``.
 
+    ``on_error="quarantine"`` appends the good lines and sets the bad ones
+    aside; ``on_error="fail"`` refuses the whole batch when any line fails,
+    as a single insert statement would: the quarantine is written for
+    inspection, nothing is appended and :class:`BatchRejected` is raised.
+
     Lines already recorded in ``ledger`` are skipped, so rerunning the same
     files appends nothing twice.  A batch is named by a hash of its lines,
     so a rerun after a failure overwrites the same batch folders.  Writes,
@@ -142,6 +155,8 @@ def ingest_ticket_uploads(
     ``ticket_log/batch=<id>`` and finally ``ledger/batch=<id>``.  Returns all
     rows appended under ``out_folder`` so far.
     """
+    if on_error not in ON_ERROR_MODES:
+        raise ValueError(f"on_error must be one of {ON_ERROR_MODES}")
     appended_path = join(out_folder, "tickets")
     ledger = read_if_exists(spark, join(out_folder, "ledger"), U.distinct_lines(uploads).select("src_file", "line_no").schema)
     lines = U.distinct_lines(uploads)
@@ -158,11 +173,16 @@ def ingest_ticket_uploads(
         converted = stage(U.conform(lines), join(out_folder, "_staging", "converted", batch))
         assessed = stage(U.assess(converted, known, viewers, screenings, as_of), join(out_folder, "_staging", batch))
         good = assessed.filter("accepted").select(*S.TICKET_COLUMNS)
-        write(good, join(appended_path, batch))
+        quarantine = join(out_folder, "quarantine", batch)
         write(
             assessed.filter(~F.col("accepted")).select("src_file", "line_no", *S.TICKET_COLUMNS, "failed", "failed_rules"),
-            join(out_folder, "quarantine", batch),
+            quarantine,
         )
+        if on_error == "fail":
+            rejected = spark.read.parquet(quarantine).count()
+            if rejected:
+                raise BatchRejected(f"{rejected} upload lines failed their rules; see {quarantine}")
+        write(good, join(appended_path, batch))
         stamp = F.lit(ts) if ts is not None else F.localtimestamp()
         change = C.change_rows(good.select(C.ticket_struct().alias("new")), C.INSERT, stamp)
         change = stage(change, join(out_folder, "changes", batch))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from boxoffice.plans import jobs as J
@@ -78,3 +79,24 @@ def test_load_catalog_tables_counts_add_up(spark, data_root):
     for r in report:
         assert r.repeats_dropped + r.rows_accepted + r.rows_rejected == r.rows_read
         assert spark.read.parquet(os.path.join(out, "tables", r.table_name)).count() == r.rows_accepted
+
+
+def test_failing_batch_is_refused_whole(spark, odd):
+    db = load_catalog(spark, odd)
+    out = _out()
+    with pytest.raises(J.BatchRejected):
+        J.ingest_ticket_uploads(
+            spark, db["ticket_uploads"], db["tickets"], db["viewers"], db["screenings"], out, on_error="fail"
+        )
+    assert not os.path.exists(os.path.join(out, "tickets"))
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() > 0
+
+
+def test_clean_batch_passes_in_fail_mode(spark, odd):
+    db = load_catalog(spark, odd)
+    first = _out()
+    J.ingest_ticket_uploads(spark, db["ticket_uploads"], db["tickets"], db["viewers"], db["screenings"], first)
+    quarantined = spark.read.parquet(os.path.join(first, "quarantine")).select("src_file", "line_no")
+    clean = db["ticket_uploads"].join(quarantined, ["src_file", "line_no"], "left_anti")
+    appended = J.ingest_ticket_uploads(spark, clean, db["tickets"], db["viewers"], db["screenings"], _out(), on_error="fail")
+    assert appended.count() == spark.read.parquet(os.path.join(first, "tickets")).count()
