@@ -123,16 +123,17 @@ def expand_grants(grants: DataFrame) -> DataFrame:
 def screen_changes(changes: DataFrame, grants: DataFrame, table_name: str = "tickets") -> DataFrame:
     """Adds ``allowed``: whether the change's role holds the privilege named by ``op`` on the table.
 
-    The expanded grants of one table hold at most four rows per role, so they
-    are broadcast to the feed.
+    The expanded grants of one table hold at most four rows per role; they
+    are broadcast to the feed after a count confirms they are few.
     """
     rights = (
         expand_grants(grants)
         .filter(F.col("table_name") == table_name)
         .select(F.col("role").alias("_role"), F.col("privilege").alias("_privilege"), F.lit(True).alias("_granted"))
     )
+    rights = size_checked(rights)
     joined = changes.join(
-        F.broadcast(rights),
+        rights,
         (changes["role"] == rights["_role"]) & (changes["op"] == rights["_privilege"]),
         "left",
     )
