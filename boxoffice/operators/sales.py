@@ -313,3 +313,37 @@ LEFT JOIN (screenings s JOIN halls h ON s.id_hall = h.id_hall JOIN cinemas c ON
   ON t.id_session = s.id_session
 GROUP BY t.id_ticket
 """
+
+
+def hall_load_by_hour(db: Mapping[str, DataFrame]) -> DataFrame:
+    """Screenings, tickets sold, seats offered and seat load per hall and hour of day.
+
+    The hour is that of the screening start.  Tickets are counted per
+    screening first, so the join to screenings carries one row per
+    screening.  Screenings in halls that do not exist are left out; seats
+    ignore halls with unknown capacity, and load is NULL without seats.
+    """
+    sold = sales_by_session(db["tickets"]).select("id_session", "tickets")
+    shows = db["screenings"].select("id_session", "id_hall", F.hour("film_start").alias("hour"))
+    halls = db["halls"].select("id_hall", F.col("count_places").alias("capacity"))
+    per_show = shows.join(halls, "id_hall").join(sold, "id_session", "left")
+    totals = per_show.groupBy("id_hall", "hour").agg(
+        F.count(F.lit(1)).alias("screenings"),
+        F.coalesce(F.sum("tickets"), F.lit(0).cast("bigint")).alias("tickets"),
+        F.sum("capacity").alias("seats"),
+    )
+    load = F.when(F.col("seats") > 0, F.col("tickets") / F.col("seats"))
+    return totals.withColumn("load", load)
+
+
+HALL_LOAD_BY_HOUR_SQL = """
+WITH sold AS (SELECT id_session, count(*) AS tickets FROM tickets GROUP BY id_session),
+shows AS (
+  SELECT s.id_hall, hour(s.film_start)::INTEGER AS hour, h.count_places, so.tickets
+  FROM screenings s JOIN halls h ON s.id_hall = h.id_hall LEFT JOIN sold so ON so.id_session = s.id_session)
+SELECT id_hall, hour, count(*)::BIGINT AS screenings, coalesce(sum(tickets), 0)::BIGINT AS tickets,
+       sum(count_places)::BIGINT AS seats,
+       CASE WHEN sum(count_places) > 0 THEN coalesce(sum(tickets), 0) / sum(count_places) END AS load
+FROM shows
+GROUP BY id_hall, hour
+"""

@@ -140,6 +140,11 @@ def revenue_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     return SA.revenue_by_genre(load_catalog(spark, folder))
 
 
+def hall_load_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Screenings, tickets sold, seats offered and seat load per hall and hour of day."""
+    return SA.hall_load_by_hour(load_catalog(spark, folder))
+
+
 def ticket_cinema(spark: SparkSession, folder: str) -> DataFrame:
     """The venue of every ticket, looked up for all tickets in one join."""
     return SA.ticket_cinema(load_catalog(spark, folder))

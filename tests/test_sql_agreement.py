@@ -50,6 +50,7 @@ BATCH = [
     ("customer_without_age", Q.customer_without_age, R.CUSTOMER_WITHOUT_AGE_SQL),
     ("hall_in_cinema", Q.hall_in_cinema, R.HALL_IN_CINEMA_SQL),
     ("ticket_cinema", Q.ticket_cinema, SA.TICKET_CINEMA_SQL),
+    ("hall_load_by_hour", Q.hall_load_by_hour, SA.HALL_LOAD_BY_HOUR_SQL),
     ("seed_summary", Q.seed_summary, SU.SEED_SUMMARY_SQL),
     ("summary_after_inserts", Q.summary_after_inserts, SU.SUMMARY_AFTER_INSERTS_SQL),
     ("summary_after_updates", Q.summary_after_updates, SU.SUMMARY_AFTER_UPDATES_SQL),
