@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxoffice import schema as S
@@ -247,25 +247,77 @@ def check_invalid_film_removal(db: Mapping[str, DataFrame]) -> DataFrame:
     return check_parent_removal(db, "films", removed)
 
 
-def validation_report(db: Mapping[str, DataFrame], as_of=None) -> DataFrame:
-    """Violations per table, column and rule, with the table's stored row count."""
-    violations = (
-        validate_batch_rules(db, as_of)
-        .unionByName(check_primary_key(db))
-        .unionByName(check_foreign_keys(db))
+# Marker entry added once per row, so one aggregation also counts the rows.
+_ROW_MARK = "__row__"
+
+
+def _tag(column: str | None, rule: str) -> Column:
+    return F.struct(F.lit(column).cast("string").alias("column_name"), F.lit(rule).alias("rule"))
+
+
+def _table_counts(df: DataFrame, table: str, references: list[tuple[str, DataFrame]], as_of=None) -> DataFrame:
+    """``(table_name, column_name, rule, n)`` of one table from a single scan, plus its row count.
+
+    Row-local rules, NULL keys and references to missing parents become tags
+    on each row (``references`` pairs a column with its size-checked missing
+    ids); a marker tag per row carries the row count through the same
+    aggregation.
+    """
+    tags = [
+        F.transform(failed_checks(table, ROW_RULES, as_of), lambda v: F.struct(v["column_name"].alias("column_name"), v["rule"]))
+    ]
+    extra = [_tag(None, _ROW_MARK)]
+    key = S.KEYS[table]
+    if key is not None:
+        extra.append(F.when(F.col(key).isNull(), _tag(key, "primary_key")))
+    for column, missing in references:
+        flag = f"_missing_{column}"
+        df = df.join(missing.withColumn(flag, F.lit(True)), column, "left")
+        extra.append(F.when(F.col(flag).isNotNull(), _tag(column, "foreign_key")))
+    every = F.concat(tags[0], F.filter(F.array(*extra), lambda x: x.isNotNull()))
+    return (
+        df.select(F.explode(every).alias("t"))
+        .groupBy(F.col("t.column_name").alias("column_name"), F.col("t.rule").alias("rule"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit(table).alias("table_name"), "column_name", "rule", "n")
     )
-    counts = violations.groupBy("table_name", "column_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
-    sizes = _union_counts(db)
-    return counts.join(F.broadcast(sizes), "table_name")
 
 
-def _union_counts(db: Mapping[str, DataFrame]) -> DataFrame:
-    """``(table_name, table_rows)`` for the seven stored tables; one row each."""
-    frames = [db[t].agg(F.count(F.lit(1)).alias("table_rows")).select(F.lit(t).alias("table_name"), "table_rows") for t in S.STORED_TABLES]
-    out = frames[0]
+def _repeated_keys(df: DataFrame, table: str) -> DataFrame:
+    """Number of key values held by two or more rows, as one ``primary_key`` count."""
+    key = S.KEYS[table]
+    repeated = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("holders"))
+    return repeated.filter(F.col("holders") >= 2).agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), F.lit("primary_key").alias("rule"), "n"
+    )
+
+
+def validation_report(db: Mapping[str, DataFrame], as_of=None) -> DataFrame:
+    """Violations per table, column and rule, with the table's stored row count.
+
+    Each table is scanned once for its row rules, NULL keys, references and
+    row count; repeated keys take one aggregation of the key column, and the
+    missing parent ids of all references are size-checked in one job.
+    """
+    missing = size_checked_together(
+        [missing_references(db[child], col, db[parent], pkey) for child, col, parent, pkey in S.FOREIGN_KEYS]
+    )
+    frames = []
+    for table in S.STORED_TABLES:
+        references = [(col, keys) for (child, col, _, _), keys in zip(S.FOREIGN_KEYS, missing) if child == table]
+        frames.append(_table_counts(db[table], table, references, as_of))
+        if S.KEYS[table] is not None:
+            frames.append(_repeated_keys(db[table], table))
+    counts = frames[0]
     for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        counts = counts.unionByName(f)
+    totals = counts.groupBy("table_name", "column_name", "rule").agg(F.sum("n").alias("n"))
+    # A handful of aggregated rows per table: the window reads each table's row count.
+    per_table = Window.partitionBy("table_name")
+    table_rows = F.max(F.when(F.col("rule") == _ROW_MARK, F.col("n"))).over(per_table)
+    return totals.withColumn("table_rows", table_rows).filter((F.col("rule") != _ROW_MARK) & (F.col("n") > 0)).select(
+        "table_name", "column_name", "rule", F.col("n").alias("violations"), "table_rows"
+    )
 
 
 def _violation_sql(table: str, column: str, rule: str, cond: str, key: str, value: str) -> str:
