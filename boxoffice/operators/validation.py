@@ -263,9 +263,9 @@ def _table_counts(df: DataFrame, table: str, references: list[tuple[str, DataFra
     ids); a marker tag per row carries the row count through the same
     aggregation.
     """
-    tags = [
-        F.transform(failed_checks(table, ROW_RULES, as_of), lambda v: F.struct(v["column_name"].alias("column_name"), v["rule"]))
-    ]
+    row_tags = F.transform(
+        failed_checks(table, ROW_RULES, as_of), lambda v: F.struct(v["column_name"].alias("column_name"), v["rule"])
+    )
     extra = [_tag(None, _ROW_MARK)]
     key = S.KEYS[table]
     if key is not None:
@@ -274,7 +274,7 @@ def _table_counts(df: DataFrame, table: str, references: list[tuple[str, DataFra
         flag = f"_missing_{column}"
         df = df.join(missing.withColumn(flag, F.lit(True)), column, "left")
         extra.append(F.when(F.col(flag).isNotNull(), _tag(column, "foreign_key")))
-    every = F.concat(tags[0], F.filter(F.array(*extra), lambda x: x.isNotNull()))
+    every = F.concat(row_tags, F.filter(F.array(*extra), lambda x: x.isNotNull()))
     return (
         df.select(F.explode(every).alias("t"))
         .groupBy(F.col("t.column_name").alias("column_name"), F.col("t.rule").alias("rule"))
