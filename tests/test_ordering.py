@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -40,3 +42,16 @@ def test_feed_continuity_same_for_any_chunk_width(spark, odd):
     for width in (1, 5, 1000):
         assert rows_of(check_feed_continuity(db["tickets"], db["ticket_changes"], chunk=width).collect()) == rows_of(plain)
     assert plain
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.integers(-50, 50)), max_size=40),
+    width=st.integers(1, 20),
+)
+def test_previous_row_for_any_keys_and_orders(spark, rows, width):
+    unique = list({(k, n): (k, n) for k, n in rows}.values())
+    df = spark.createDataFrame([(k, n, f"v{n}") for k, n in unique], "k bigint, n bigint, v string")
+    w = Window.partitionBy("k").orderBy("n")
+    expected = df.select("k", "n", "v", F.lag("v").over(w).alias("prev_v"), (F.row_number().over(w) == 1).alias("is_first"))
+    assert rows_of(with_previous(df, "k", "n", ("v",), width=width).collect()) == rows_of(expected.collect())

@@ -57,3 +57,16 @@ def test_audit_log_stream_appends_each_change_once(spark, sf0001):
 def test_single_file_is_watched_through_its_folder(spark, sf0001):
     stream = stream_table(spark, os.path.join(sf0001, "ticket_changes.parquet"), "ticket_changes")
     assert stream.isStreaming
+
+
+def test_dedupe_with_horizon_drops_copies(spark, sf0001):
+    db = load_catalog(spark, sf0001)
+    work = tempfile.mkdtemp(prefix="boxoffice-stream-")
+    feed, out, checkpoint = os.path.join(work, "feed"), os.path.join(work, "out"), os.path.join(work, "ck")
+    changes = db["ticket_changes"]
+    # The same feed written twice: every change arrives as two copies.
+    changes.unionByName(changes).write.parquet(feed)
+    stream = spark.readStream.schema(S.SCHEMAS["ticket_changes"]).parquet(feed)
+    run_to_end(start_audit_log(stream, out, checkpoint, dedupe_horizon="3650 days"))
+    got = spark.read.parquet(out)
+    assert rows_of(got.collect()) == rows_of(ticket_audit_log(changes).collect())
