@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -14,7 +15,7 @@ from boxoffice.operators.summary import cinema_summary, summary_after
 from boxoffice.sources.tables import load_catalog, stream_table
 from boxoffice.streaming.common import run_to_end
 from boxoffice.streaming.feed import start_audit_log
-from boxoffice.streaming.totals import current_summary, start_cinema_summary
+from boxoffice.streaming.totals import current_summary, hourly_revenue, start_cinema_summary, start_hourly_revenue
 from conftest import rows_of
 
 
@@ -70,3 +71,23 @@ def test_dedupe_with_horizon_drops_copies(spark, sf0001):
     run_to_end(start_audit_log(stream, out, checkpoint, dedupe_horizon="3650 days"))
     got = spark.read.parquet(out)
     assert rows_of(got.collect()) == rows_of(ticket_audit_log(changes).collect())
+
+
+def test_hourly_revenue_counts_late_changes(spark):
+    # Made-up feed: the second arrival carries sales stamped two hours before the first one's.
+    t0 = dt.datetime(2024, 11, 5, 20, 15)
+
+    def sale(cid, tid, ts, price):
+        return (cid, ts, "INSERT", "cashier", None, (tid, 1, 1, dt.date(2024, 11, 5), price, tid))
+
+    first = [sale(1, 1, t0, 100), sale(2, 2, t0 + dt.timedelta(minutes=20), 150)]
+    late = [sale(3, 3, t0 - dt.timedelta(hours=2), 70), sale(4, 4, t0, 30)]
+    venues = spark.createDataFrame([(1, 9)], "id_session bigint, id_cinema bigint")
+    work = tempfile.mkdtemp(prefix="boxoffice-stream-")
+    feed, out, checkpoint = os.path.join(work, "feed"), os.path.join(work, "out"), os.path.join(work, "ck")
+    for n, rows in enumerate((first, late)):
+        spark.createDataFrame(rows, S.TICKET_CHANGES).write.parquet(os.path.join(feed, f"part{n}"))
+        stream = spark.readStream.schema(S.SCHEMAS["ticket_changes"]).option("recursiveFileLookup", "true").parquet(feed)
+        run_to_end(start_hourly_revenue(spark, stream, venues, out, checkpoint))
+    got = sorted((r.hour_start, r.net_revenue, r.net_tickets) for r in hourly_revenue(spark, out).collect())
+    assert got == [(dt.datetime(2024, 11, 5, 18, 0), 70, 1), (dt.datetime(2024, 11, 5, 20, 0), 280, 3)]
