@@ -34,8 +34,10 @@ def repeat_customers(db: Mapping[str, DataFrame], at_least: int = 2, unit: str =
         joined = per_customer.join(viewers.select("id_customer", "name"), "id_customer")
         return joined.groupBy("name").agg(F.sum("n").alias("n")).filter(F.col("n") >= at_least).select("name")
     if unit == "sessions":
+        # Visits collapse first (the walk-in account buys many tickets per screening);
+        # repeated customer rows need no pass of their own, count_distinct absorbs them.
         visits = tickets.filter(F.col("id_session").isNotNull()).select("id_customer", "id_session").distinct()
-        names = viewers.select("id_customer", "name").distinct()
+        names = viewers.select("id_customer", "name")
         return (
             visits.join(names, "id_customer")
             .groupBy("name")
@@ -182,7 +184,7 @@ def _customer_venue_attribute(db: Mapping[str, DataFrame], attribute: str) -> Da
 
 def _customers_across(db: Mapping[str, DataFrame], attribute: str, out: str, at_least: int) -> DataFrame:
     seen = _customer_venue_attribute(db, attribute)
-    names = db["viewers"].select("id_customer", "name").distinct()
+    names = db["viewers"].select("id_customer", "name")
     return (
         seen.join(names, "id_customer")
         .groupBy("name")
