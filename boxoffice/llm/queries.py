@@ -6,14 +6,29 @@ parameters meant for production.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice.llm.corpus import read_table
+from boxoffice.llm.fingerprints import compare_with_next
 from boxoffice.llm.mixing import mix_sources
+from boxoffice.llm.packing import pack_documents
+from boxoffice.llm.quality_model import fit_quality_model
 from boxoffice.llm.quality_rules import apply_quality_rules
 from boxoffice.llm.sharding import shard_documents
 
+VOCABULARY = "byte_bpe_50k.json"  # in the folder that TOKENIZER_DIR names
+
+# Scores from here on count as good.
+GOOD_SCORE = 0.7
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept from training: one in four, by the checksum of its id."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents repeated until each source's share follows the square root of its size, in random order."""
@@ -32,3 +47,29 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "failed_rules",
     )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and its likeness to an edited copy and to the next document."""
+    compared = compare_with_next(read_table(spark, folder, "documents"))
+    in_hex = {name: F.lower(F.hex(name)) for name in ("fingerprint", "edited_fingerprint")}
+    return compared.withColumns(in_hex)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents' tokens packed into sequences of 2048, with a checksum of each piece's ids."""
+    pieces = pack_documents(
+        read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    )
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learned from the labels that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_quality_model(docs, read_table(spark, folder, "labels").where(~held_out(F.col("doc_id"))))
+    scored = docs.select("doc_id", model.score(F.col("text")).alias("score"))
+    return scored.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
+    )
