@@ -88,7 +88,7 @@ def mix_sources(
     number of repetitions; an empty table gives no rows.
     """
     added = {"repetition", "rate", "shuffle_key"}
-    kept = [F.col(f"doc.{c}") for c in docs.columns if c.lower() not in added]
+    kept = [F.col(f"doc.`{c}`") for c in docs.columns if c.lower() not in added]
     rates = size_checked(repetition_rates(docs, weights, exponent, budget))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc.doc_id")), 11) / F.lit(float(1 << 53))
     times = F.size(F.filter("steps", lambda step: step <= F.col("draw")))

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from boxoffice.llm.corpus import read_table
 from boxoffice.llm.fingerprints import compare_with_next
 from boxoffice.llm.mixing import mix_sources
+from boxoffice.llm.near_duplicates import near_duplicate_groups
 from boxoffice.llm.packing import pack_documents
 from boxoffice.llm.quality_model import fit_quality_model
 from boxoffice.llm.quality_rules import apply_quality_rules
+from boxoffice.llm.repeated_passages import remove_repeated_passages
 from boxoffice.llm.sharding import shard_documents
 
 VOCABULARY = "byte_bpe_50k.json"  # in the folder that TOKENIZER_DIR names
@@ -73,3 +75,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the passages that an earlier document holds, and where these stood."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).select("doc_id", "text", "removed")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies: at least 80 % of their pairs of neighbouring words agree."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), words=2, percent=80).drop("text_hash")
