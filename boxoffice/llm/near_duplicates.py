@@ -20,7 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxoffice.llm.components import connected_components
@@ -152,6 +152,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInPandas(compare, "a long, b long")
 
 
+def _may_link(one: str, other: str, percent: int) -> Column:
+    """Whether sets of these sizes can share ``percent`` of their union."""
+    return 100 * F.least(one, other) >= percent * F.greatest(one, other)
+
+
+def _alone(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """How many shingles of each set no other of ``nodes`` has: ``node``, ``alone``; only where there are any."""
+
+    def numbers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            items = [np.frombuffer(raw, np.int64) for raw in batch["items"]]
+            yield pd.DataFrame({"node": np.repeat(batch["node"], list(map(len, items))), "item": np.concatenate(items)})
+
+    items = sets.join(nodes, "node", "left_semi").mapInPandas(numbers, "node long, item long")
+    owners = items.groupBy("item").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+    return owners.groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Links rows of ``docs`` (``doc_id``, ``text``) whose shingle sets share ``percent`` of their union.
 
@@ -187,22 +205,27 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     links = None
     placed = entries.withColumn("component", F.col("node"))
     for turn in range(STAR_ROUNDS + 1):
-        side = F.struct("node", "size", "component")
+        # Only buckets that hold several components still matter.
+        state = placed.groupBy("bucket").agg(
+            F.min_by(F.struct("node", "size", "component"), F.xxhash64("node", F.lit(turn))).alias("other"),
+            F.min("component").alias("low"), F.max("component").alias("high"),
+        )
+        state = state.where("low <> high").select("bucket", "other")
         if turn < STAR_ROUNDS:
-            order = F.xxhash64("node", F.lit(turn))
-            centres = placed.groupBy("bucket").agg(
-                F.min_by(side, order).alias("other"), F.min("component").alias("low"), F.max("component").alias("high")
-            )
-            centres = centres.where("low <> high").select("bucket", "other")
+            pairs = placed.join(state, "bucket").where(_may_link("size", "other.size", percent))
         else:
-            centres = placed.select("bucket", side.alias("other"))
-        apart = (F.col("component") != F.col("other.component")) & (
-            100 * F.least("size", "other.size") >= percent * F.greatest("size", "other.size")
+            mixed_up = staged(placed.join(state.select("bucket"), "bucket"), "near_duplicates")
+            alone = _alone(mixed_up.select("node").distinct(), sets)
+            # Shingles of its own keep a set apart from every other one.
+            able = mixed_up.join(alone, "node", "left").withColumn("shared", F.col("size") - F.coalesce("alone", F.lit(0)))
+            able = staged(able.where(100 * F.col("shared") >= percent * F.col("size")), "near_duplicates")
+            others = able.select("bucket", F.struct("node", "size", "component", "shared").alias("other"))
+            common = F.least("shared", "other.shared")
+            enough = 100 * common >= percent * (F.col("size") + F.col("other.size") - common)
+            pairs = able.join(others, "bucket").where(enough & (F.col("node") < F.col("other.node")))
+        pairs = pairs.where("component <> other.component").select(
+            F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")
         )
-        if turn == STAR_ROUNDS:
-            apart &= F.col("node") < F.col("other.node")
-        pairs = placed.join(centres, "bucket").where(apart)
-        pairs = pairs.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
         found = _confirmed(staged(pairs.distinct(), "near_duplicates"), sets, percent)
         links = staged(found if links is None else links.union(found), "near_duplicates")
         components = staged(connected_components(links), "near_duplicates")

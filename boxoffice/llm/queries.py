@@ -11,11 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxoffice.llm.context_tree import score_documents
 from boxoffice.llm.corpus import read_table
 from boxoffice.llm.fingerprints import compare_with_next
 from boxoffice.llm.mixing import mix_sources
 from boxoffice.llm.near_duplicates import near_duplicate_groups
 from boxoffice.llm.packing import pack_documents
+from boxoffice.llm.page_text import extract_main_text
 from boxoffice.llm.quality_model import fit_quality_model
 from boxoffice.llm.quality_rules import apply_quality_rules
 from boxoffice.llm.repeated_passages import remove_repeated_passages
@@ -85,3 +87,16 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: at least 80 % of their pairs of neighbouring words agree."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), words=2, percent=80).drop("text_hash")
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a context tree learned from nine tenths of the documents."""
+    docs = read_table(spark, folder, "documents")
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_documents(docs, docs.where(~unseen)).withColumn("held_out", unseen)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page's main text."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
