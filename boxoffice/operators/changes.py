@@ -204,12 +204,13 @@ SELECT * FROM tickets WHERE NOT coalesce(price <= 0, false)
 
 
 def change_rows(
-    rows: DataFrame, op: str, ts: Column, first_change_id: int = 0, old: DataFrame | None = None
+    rows: DataFrame, op: str, ts: Column, first_change_id: int = 0, role: str | None = None
 ) -> DataFrame:
     """Change records for rows just inserted, updated or deleted.
 
     ``rows`` holds ``new`` and ``old`` struct columns (either may be absent).
-    ``change_id`` is unique within the batch, starting at ``first_change_id``.
+    ``change_id`` is unique within the batch, starting at ``first_change_id``;
+    ``role`` is who made the changes.
     """
     empty = F.lit(None).cast(S.TICKETS)
     old_col = F.col("old") if "old" in rows.columns else empty
@@ -218,7 +219,7 @@ def change_rows(
         (F.lit(first_change_id).cast(T.LongType()) + F.monotonically_increasing_id()).alias("change_id"),
         ts.cast(T.TimestampNTZType()).alias("ts"),
         F.lit(op).alias("op"),
-        F.lit(None).cast("string").alias("role"),
+        F.lit(role).cast("string").alias("role"),
         old_col.cast(S.TICKETS).alias("old_row"),
         new_col.cast(S.TICKETS).alias("new_row"),
     )

@@ -16,6 +16,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from boxoffice import schema as S
 from boxoffice.functions.keys import size_checked_together
@@ -138,17 +139,21 @@ def ingest_ticket_uploads(
     as_of=None,
     ts: dt.datetime | None = None,
     on_error: str = "quarantine",
+    role: str | None = None,
+    last_change_id: int = 0,
 ) -> DataFrame:
     """Loads new upload lines into the ticket table kept under ``out_folder``.
 
     ``on_error="quarantine"`` appends the good lines and sets the bad ones
     aside; ``on_error="fail"`` refuses the whole batch when any line fails,
-    as a single insert statement would: the quarantine is written for
-    inspection, nothing is appended and :class:`BatchRejected` is raised.
+    as a single insert statement would: neither tickets nor a quarantine are
+    written and :class:`BatchRejected` is raised.
 
     Lines already recorded in ``ledger`` are skipped, so rerunning the same
-    files appends nothing twice.  A batch is named by a hash of its lines,
-    so a rerun after a failure overwrites the same batch folders.  Writes,
+    files appends nothing twice.  A batch is named by a hash of its lines, and
+    only batches in the ledger count as stored, so a rerun after a stop at any
+    point overwrites what the stopped run left.  The changes are made by ``role`` and
+    numbered after ``last_change_id`` and all changes of earlier batches.  Writes,
     per batch: ``tickets/batch=<id>`` (accepted rows appended to the ticket
     table), ``quarantine/batch=<id>`` (rejected lines with failed rules),
     ``changes/batch=<id>`` (one INSERT change per accepted ticket),
@@ -157,41 +162,57 @@ def ingest_ticket_uploads(
     """
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}")
-    appended_path = join(out_folder, "tickets")
-    ledger = read_if_exists(spark, join(out_folder, "ledger"), U.distinct_lines(uploads).select("src_file", "line_no").schema)
     lines = U.distinct_lines(uploads)
+    ledger = read_if_exists(spark, join(out_folder, "ledger"), _with_batch(lines.select("src_file", "line_no").schema))
     if ledger is not None:
-        lines = lines.join(ledger, ["src_file", "line_no"], "left_anti")
-    batch_hash = lines.agg(F.bit_xor(F.xxhash64("src_file", "line_no")).alias("h"), F.count(F.lit(1)).alias("n")).first()
-    batch_hash = None if batch_hash["n"] == 0 else batch_hash["h"]
-    if batch_hash is not None:
-        batch = f"batch={batch_hash & 0xFFFFFFFFFFFF:012x}"
-        appended = read_if_exists(spark, appended_path, S.TICKETS)
+        lines = lines.join(ledger.drop("batch"), ["src_file", "line_no"], "left_anti")
+    found = lines.agg(F.bit_xor(F.xxhash64("src_file", "line_no")).alias("h"), F.count(F.lit(1)).alias("n")).first()
+    if found["n"]:
+        batch = f"batch=b{found['h'] & 0xFFFFFFFFFFFFFFFF:016x}-{found['n']}"
         known = tickets.select(*S.TICKET_COLUMNS)
+        appended = _recorded(spark, out_folder, "tickets", S.TICKETS, ledger)
         if appended is not None:
             known = known.unionByName(appended)
         converted = stage(U.conform(lines), join(out_folder, "_staging", "converted", batch))
         assessed = stage(U.assess(converted, known, viewers, screenings, as_of), join(out_folder, "_staging", batch))
         good = assessed.filter("accepted").select(*S.TICKET_COLUMNS)
-        quarantine = join(out_folder, "quarantine", batch)
-        write(
-            assessed.filter(~F.col("accepted")).select("src_file", "line_no", *S.TICKET_COLUMNS, "failed", "failed_rules"),
-            quarantine,
-        )
+        bad = assessed.filter(~F.col("accepted"))
         if on_error == "fail":
-            rejected = spark.read.parquet(quarantine).count()
+            rejected = bad.count()
             if rejected:
-                raise BatchRejected(f"{rejected} upload lines failed their rules; see {quarantine}")
-        write(good, join(appended_path, batch))
+                raise BatchRejected(f"{rejected} upload lines failed their rules")
+        write(
+            bad.select("src_file", "line_no", *S.TICKET_COLUMNS, "failed", "failed_rules"),
+            join(out_folder, "quarantine", batch),
+        )
+        write(good, join(out_folder, "tickets", batch))
         stamp = F.lit(ts) if ts is not None else F.localtimestamp()
-        change = C.change_rows(good.select(C.ticket_struct().alias("new")), C.INSERT, stamp)
+        earlier = _recorded(spark, out_folder, "changes", S.TICKET_CHANGES, ledger)
+        highest = None if earlier is None else earlier.agg(F.max("change_id")).first()[0]
+        change = C.change_rows(
+            good.select(C.ticket_struct().alias("new")), C.INSERT, stamp, max(last_change_id, highest or 0) + 1, role=role
+        )
         change = stage(change, join(out_folder, "changes", batch))
         write(A.audit_rows(change), join(out_folder, "ticket_log", batch))
         write(assessed.select("src_file", "line_no"), join(out_folder, "ledger", batch))
-    appended = read_if_exists(spark, appended_path, S.TICKETS)
+        ledger = read_if_exists(spark, join(out_folder, "ledger"), _with_batch(lines.select("src_file", "line_no").schema))
+    appended = _recorded(spark, out_folder, "tickets", S.TICKETS, ledger)
     return appended if appended is not None else spark.createDataFrame([], S.TICKETS)
 
 
+def _with_batch(schema: T.StructType) -> T.StructType:
+    """``schema`` with the batch that the folder name gives."""
+    return T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
+
+
+def _recorded(
+    spark: SparkSession, out_folder: str, name: str, schema: T.StructType, ledger: DataFrame | None
+) -> DataFrame | None:
+    """The rows of ``name`` whose batch the ledger records; those of a stopped run are left out."""
+    rows = None if ledger is None else read_if_exists(spark, join(out_folder, name), _with_batch(schema))
+    return None if rows is None else rows.join(ledger.select("batch").distinct(), "batch", "left_semi").drop("batch")
+
+
 def apply_ticket_changes(
     spark: SparkSession, db: Mapping[str, DataFrame], out_folder: str, batch: str = "feed"
 ) -> DataFrame:

@@ -89,7 +89,7 @@ def test_failing_batch_is_refused_whole(spark, odd):
             spark, db["ticket_uploads"], db["tickets"], db["viewers"], db["screenings"], out, on_error="fail"
         )
     assert not os.path.exists(os.path.join(out, "tickets"))
-    assert spark.read.parquet(os.path.join(out, "quarantine")).count() > 0
+    assert not os.path.exists(os.path.join(out, "quarantine"))
 
 
 def test_clean_batch_passes_in_fail_mode(spark, odd):
@@ -100,3 +100,41 @@ def test_clean_batch_passes_in_fail_mode(spark, odd):
     clean = db["ticket_uploads"].join(quarantined, ["src_file", "line_no"], "left_anti")
     appended = J.ingest_ticket_uploads(spark, clean, db["tickets"], db["viewers"], db["screenings"], _out(), on_error="fail")
     assert appended.count() == spark.read.parquet(os.path.join(first, "tickets")).count()
+
+
+@pytest.mark.parametrize("stop_before", ["tickets", "changes", "ticket_log", "ledger"])
+def test_ingest_resumes_after_a_stop(spark, odd, monkeypatch, stop_before):
+    db = load_catalog(spark, odd)
+    run = [db["ticket_uploads"], db["tickets"], db["viewers"], db["screenings"]]
+    whole = J.ingest_ticket_uploads(spark, *run, _out()).collect()
+    out = _out()
+
+    def stopping(write):
+        def step(df, path, *rest):
+            if f"/{stop_before}/" in path:
+                raise InterruptedError(path)
+            return write(df, path, *rest)
+
+        return step
+
+    with monkeypatch.context() as patch:
+        patch.setattr(J, "write", stopping(J.write))
+        patch.setattr(J, "stage", stopping(J.stage))
+        with pytest.raises(InterruptedError):
+            J.ingest_ticket_uploads(spark, *run, out)
+    again = J.ingest_ticket_uploads(spark, *run, out).collect()
+    assert len(whole) > 0 and sorted(again, key=str) == sorted(whole, key=str)
+    assert spark.read.parquet(os.path.join(out, "changes")).count() == len(whole)
+
+
+def test_two_ingests_number_their_changes_apart(spark, odd):
+    db = load_catalog(spark, odd)
+    out = _out()
+    for part in (F.col("line_no") % 2 == 0, F.col("line_no") % 2 == 1):
+        J.ingest_ticket_uploads(
+            spark, db["ticket_uploads"].where(part), db["tickets"], db["viewers"], db["screenings"], out,
+            role="cashier", last_change_id=1000,
+        )
+    changes = spark.read.parquet(os.path.join(out, "changes")).select("change_id", "role").collect()
+    assert len({c.change_id for c in changes}) == len(changes) > 0
+    assert min(c.change_id for c in changes) > 1000 and {c.role for c in changes} == {"cashier"}

@@ -1,9 +1,4 @@
-"""Golden results on a small chain: five venues, eight halls, six films, eleven screenings, six customers.
-
-The feed sells 14 tickets, refunds ticket 14 and corrects the price 270 to
-1000 (ticket 7).  Expected values were worked out by hand from the chain's
-rules.  Names and numbers are made up for the test.
-"""
+"""Results worked out by hand on a small made-up chain: four venues, five sold tickets and a feed of four changes."""
 
 from __future__ import annotations
 
@@ -20,171 +15,115 @@ from boxoffice.operators import sales as SA
 from boxoffice.operators import summary as SU
 from boxoffice.operators import validation as V
 
-DAY = dt.date(2024, 3, 1)
-T0 = dt.datetime(2024, 3, 1, 10, 0)
+DAY = dt.date(2023, 6, 5)
+NOON = dt.datetime(2023, 6, 5, 12)
 
-CINEMAS = [(1, "venue1", "North"), (2, "venue2", "East"), (3, "venue3", "West"), (4, "venue4", "North"), (5, "venue5", None)]
-HALLS = [(1, 1, 1, 100, "base"), (2, 1, 2, 80, "base"), (3, 1, 3, 20, "vip"), (4, 2, 1, 90, "base"),
-         (5, 2, 2, None, None), (6, 3, 1, 60, "base"), (7, 3, 2, 15, "vip"), (8, 4, 1, 50, "base")]
-FILMS = [(1, "film1", DAY, 120, "drama", 18), (2, "film2", DAY, 95, "comedy", 18), (3, "film3", None, 100, "horror", 12),
-         (4, "film4", DAY, 80, "animated", 0), (5, "film5", DAY, 110, None, None), (6, "film6", DAY, 130, "thriller", 18)]
-SESSIONS = [(1, 1, 1), (2, 1, 2), (3, 7, 3), (4, 2, 4), (5, 2, 5), (6, 3, 6), (7, 4, 3), (8, 5, 4), (9, 6, 6), (10, 8, 1), (11, 8, 2)]
-VIEWERS = [(1, 12, "guest1"), (2, 11, "guest2"), (3, 17, "guest3"), (4, 55, "guest4"), (5, None, "guest5"), (6, 33, "guest6")]
-TICKETS = [(1, 1, 1, 150), (2, 1, 2, 170), (3, 1, 3, 150), (4, 2, 4, 200), (5, 2, 5, 250), (6, 2, 6, 300), (7, 3, 7, 270),
-           (8, 3, 8, 600), (9, 3, 1, 200), (10, 4, 2, 150), (11, 4, 4, 400), (12, 4, 9, 350), (13, 5, 11, 200), (14, 6, 11, 110)]
-REVIEWS = [(1, 2, 8), (3, 1, 3), (5, 3, 9), (4, 4, 3), (5, 5, 10), (6, 5, 6), (2, 4, 4), (3, 3, 7)]
+CINEMAS = [(10, "Aurora", "Riverton"), (20, "Comet", "Lakeside"), (30, "Dune", "Riverton"), (40, "Empty Lot", None)]
+HALLS = [(101, 10, 1, 40, "base"), (102, 10, 2, 10, "vip"), (201, 20, 1, 30, "base"), (301, 30, 1, None, "vip")]
+FILMS = [(7, "Kites", DAY, 90, "animated", 0), (8, "Night Ferry", DAY, 118, "thriller", 16), (9, "Salt", None, 75, None, 12)]
+SCREENINGS = [(1, 101, 7, NOON), (2, 102, 8, NOON), (3, 201, 8, NOON), (4, 301, 9, NOON)]
+VIEWERS = [(51, 14, "Ada"), (52, 30, "Ben"), (53, None, "Cleo")]
+REVIEWS = [(51, 7, 8, "lovely"), (52, 7, 5, ""), (53, 8, 9, "tense")]
 
 
-def ticket(t):
-    i, c, s, p = t
-    return (i, c, s, DAY, p, i)
+def ticket(number: int, customer: int, screening: int, price: int) -> tuple:
+    return number, customer, screening, DAY, price, number
 
 
-def _changes(spark, rows):
-    return spark.createDataFrame(rows, S.TICKET_CHANGES)
+TICKETS = [ticket(1, 51, 1, 10), ticket(2, 51, 3, 12), ticket(3, 52, 2, 25), ticket(4, 52, 4, 20), ticket(5, 53, 3, 12)]
+FEED = [
+    (1, NOON, "INSERT", "cashier", None, ticket(6, 53, 4, 20)),
+    (2, NOON, "UPDATE", "cashier", ticket(2, 51, 3, 12), ticket(2, 51, 3, 15)),  # another price
+    (3, NOON, "UPDATE", "cashier", ticket(5, 53, 3, 12), ticket(5, 53, 1, 9)),  # moves from Comet to Aurora
+    (4, NOON, "DELETE", "cashier", ticket(3, 52, 2, 25), None),
+]
 
 
-def _feed(extra=()):
-    rows = [(n + 1, T0 + dt.timedelta(minutes=n), "INSERT", "cashier", None, ticket(t)) for n, t in enumerate(TICKETS)]
-    rows.append((15, T0 + dt.timedelta(hours=1), "DELETE", "cashier", ticket(TICKETS[13]), None))
-    old7 = ticket(TICKETS[6])
-    rows.append((16, T0 + dt.timedelta(hours=2), "UPDATE", "cashier", old7, old7[:4] + (1000,) + old7[5:]))
-    return rows + list(extra)
+@pytest.fixture(scope="module")
+def before(spark):
+    tables = {
+        "cinemas": (CINEMAS, S.CINEMAS), "halls": (HALLS, S.HALLS), "films": (FILMS, S.FILMS),
+        "screenings": (SCREENINGS, S.SCREENINGS), "viewers": (VIEWERS, S.VIEWERS), "tickets": (TICKETS, S.TICKETS),
+        "reviews": (REVIEWS, S.REVIEWS), "ticket_changes": (FEED, S.TICKET_CHANGES),
+    }
+    return {name: spark.createDataFrame(rows, schema) for name, (rows, schema) in tables.items()}
 
 
 @pytest.fixture(scope="module")
-def chain(spark):
-    db = {
-        "cinemas": spark.createDataFrame(CINEMAS, S.CINEMAS),
-        "halls": spark.createDataFrame(HALLS, S.HALLS),
-        "films": spark.createDataFrame(FILMS, S.FILMS),
-        "screenings": spark.createDataFrame([(i, h, f, T0) for i, h, f in SESSIONS], S.SCREENINGS),
-        "viewers": spark.createDataFrame(VIEWERS, S.VIEWERS),
-        "tickets": spark.createDataFrame([], S.TICKETS),
-        "reviews": spark.createDataFrame([(c, f, m, "text") for c, f, m in REVIEWS], S.REVIEWS),
-        "ticket_changes": _changes(spark, _feed()),
-    }
-    final = dict(db)
-    final["tickets"] = C.apply_changes(db["tickets"], C.dedupe_changes(db["ticket_changes"])).cache()
-    return db, final
+def after(before):
+    return before | {"tickets": C.apply_changes(before["tickets"], before["ticket_changes"]).cache()}
 
 
-def _totals(df):
+def totals(df) -> dict:
     return {r.id_cinema: (r.summary_cost, r.ticket_count) for r in df.collect()}
 
 
-def _with_feed(spark, db, rows):
-    out = dict(db)
-    out["ticket_changes"] = _changes(spark, rows)
-    return out
-
-
-def test_summary_after_each_step(spark, chain):
-    db, _ = chain
-    start = SU.seed_summary(db["cinemas"])
-    inserts = _with_feed(spark, db, _feed()[:14])
-    assert _totals(SU.summary_after(inserts, summary=start)) == {
-        1: (1820, 8), 2: (870, 2), 3: (500, 2), 4: (310, 2), 5: (0, 0)}
-    deleted = _with_feed(spark, db, _feed()[:15])
-    assert _totals(SU.summary_after(deleted, summary=start))[4] == (200, 1)
-    final = _totals(SU.summary_after(db, summary=start))
-    assert final == {1: (1820, 8), 2: (1600, 2), 3: (500, 2), 4: (200, 1), 5: (0, 0)}
-    assert _totals(SU.summary_after(db, summary=start, on_update="price_only")) == final
-
-
-def test_final_state(chain):
-    db, final = chain
-    tickets = final["tickets"].collect()
-    assert len(tickets) == 13 and sum(t.price for t in tickets) == 4120
-    assert _totals(SU.cinema_summary(final)) == {1: (1820, 8), 2: (1600, 2), 3: (500, 2), 4: (200, 1), 5: (0, 0)}
-    ops = [r.operation for r in A.ticket_audit_log(db["ticket_changes"]).collect()]
-    assert sorted(ops) == ["DELETE"] + ["INSERT"] * 14 + ["UPDATE"]
-
-
-def test_ticket_venues(chain):
-    _, final = chain
-    got = {r.id_ticket: r.id_cinema for r in SA.ticket_cinema(final).collect()}
-    assert [got[i] for i in range(1, 14)] == [1, 1, 3, 1, 1, 1, 2, 2, 1, 1, 1, 3, 4]
-    lost = dict(final)
-    lost["tickets"] = final["tickets"].unionByName(
-        final["tickets"].limit(1).withColumn("id_ticket", F.lit(100).cast("bigint")).withColumn("id_session", F.lit(99).cast("bigint"))
-    )
+def rows(df) -> list:
+    return sorted(tuple(r) for r in df.collect())
+
+
+def with_rows(db, table: str, *extra):
+    more = db[table].sparkSession.createDataFrame(list(extra), db[table].schema)
+    return db | {table: db[table].unionByName(more)}
+
+
+def test_totals_after_each_step(spark, before, after):
+    assert totals(SU.cinema_summary(before)) == {10: (35, 2), 20: (24, 2), 30: (20, 1), 40: (0, 0)}
+    sold = before | {"ticket_changes": spark.createDataFrame(FEED[:1], S.TICKET_CHANGES)}
+    assert totals(SU.summary_after(sold)) == {10: (35, 2), 20: (24, 2), 30: (40, 2), 40: (0, 0)}
+    final = {10: (19, 2), 20: (15, 1), 30: (40, 2), 40: (0, 0)}
+    assert totals(SU.summary_after(before)) == totals(SU.cinema_summary(after)) == final
+
+
+def test_price_only_totals_drift_when_a_ticket_moves(before):
+    kept = SU.summary_after(before, on_update="price_only")
+    assert totals(kept) == {10: (7, 1), 20: (27, 2), 30: (40, 2), 40: (0, 0)}
+    drift = {r.id_cinema: (r.cost_diff, r.count_diff) for r in SU.summary_drift(before, kept).collect()}
+    assert drift == {10: (-12, -1), 20: (12, 1)}
+    assert SU.summary_drift(before, SU.summary_after(before)).count() == 0
+
+
+def test_tickets_and_their_venues(before, after):
+    found = {r.id_ticket: r.id_cinema for r in SA.ticket_cinema(after).collect()}
+    assert found == {1: 10, 2: 20, 4: 30, 5: 10, 6: 30}
     with pytest.raises(LookupError):
-        SA.ticket_cinema(lost, strict=True)
-
-
-def test_reports(chain):
-    _, final = chain
-    assert sorted(r.name for r in R.repeat_customers(final).collect()) == ["guest1", "guest2", "guest3", "guest4"]
-    assert sorted(tuple(r) for r in R.underage_viewers(final).collect()) == [("guest1", 12), ("guest2", 11), ("guest3", 17)]
-    ratings = [tuple(r) for r in R.film_ratings(final).collect()]
-    assert ratings == [("film2", 8.0), ("film3", 8.0), ("film5", 8.0), ("film4", 3.5), ("film1", 3.0), ("film6", 0.0)]
-    assert sorted(r.name for r in R.vip_customers(final).collect()) == ["guest1", "guest2"]
-    expected = [("guest1", 2), ("guest3", 2), ("guest4", 2)]
-    assert sorted(tuple(r) for r in R.multi_cinema_customers(final).collect()) == expected
-    assert sorted(tuple(r) for r in R.multi_city_customers(final).collect()) == expected
-    views = R.film_in_cinema(final).collect()
-    assert len(views) == 11 and len(set(views)) == 11
-    assert R.customer_without_age(final).columns == ["id_customer", "name"]
-    halls = R.hall_in_cinema(final).collect()
-    assert len(halls) == 8 and "venue5" not in {h.name for h in halls}
-    assert sum(h.specification is None for h in halls) == 1
-
-
-def test_namesakes_and_sessions(spark, chain):
-    _, final = chain
-    db = dict(final)
-    db["viewers"] = final["viewers"].unionByName(spark.createDataFrame([(7, 40, "guest5")], S.VIEWERS))
-    db["tickets"] = final["tickets"].unionByName(spark.createDataFrame([ticket((20, 7, 11, 100))], S.TICKETS))
-    assert "guest5" in {r.name for r in R.repeat_customers(db).collect()}
-    again = dict(final)
-    again["tickets"] = final["tickets"].unionByName(spark.createDataFrame([ticket((21, 5, 11, 100))], S.TICKETS))
-    assert "guest5" in {r.name for r in R.repeat_customers(again).collect()}
-    assert "guest5" not in {r.name for r in R.repeat_customers(again, unit="sessions").collect()}
-
-
-def test_same_city_counts_once(spark, chain):
-    _, final = chain
-    db = dict(final)
-    db["tickets"] = final["tickets"].unionByName(spark.createDataFrame([ticket((22, 2, 10, 100))], S.TICKETS))
-    assert ("guest2", 2) in {tuple(r) for r in R.multi_cinema_customers(db).collect()}
-    assert "guest2" not in {r.name for r in R.multi_city_customers(db).collect()}
-
-
-def test_same_title_averages_all_reviews(spark, chain):
-    _, final = chain
-    db = dict(final)
-    db["films"] = final["films"].withColumn("film", F.when(F.col("id_film") == 1, "film4").otherwise(F.col("film")))
-    ratings = dict(tuple(r) for r in R.film_ratings(db).collect())
-    assert len(ratings) == 5 and ratings["film4"] == pytest.approx(10 / 3)
-
-
-def test_moved_ticket(spark, chain):
-    db, final = chain
-    old1 = ticket(TICKETS[0])
-    move = (17, T0 + dt.timedelta(hours=3), "UPDATE", "cashier", old1, (1, 1, 7, DAY, 180, 1))
-    moved = _with_feed(spark, db, _feed([move]))
-    start = SU.seed_summary(db["cinemas"])
-    rebalanced = _totals(SU.summary_after(moved, summary=start))
-    assert rebalanced[1] == (1670, 7) and rebalanced[2] == (1780, 3)
-    assert SU.summary_drift(moved, SU.summary_after(moved, summary=start)).count() == 0
-    price_only = SU.summary_after(moved, summary=start, on_update="price_only")
-    totals = _totals(price_only)
-    assert totals[1] == (1820, 8) and totals[2] == (1630, 2)
-    drift = {r.id_cinema: (r.cost_diff, r.count_diff) for r in SU.summary_drift(moved, price_only).collect()}
-    assert drift == {1: (150, 1), 2: (-150, -1)}
-
-
-def test_null_condition_keeps_rows(spark, chain):
-    _, final = chain
-    kept = C.delete_where(final["viewers"], F.col("age") > 100).collect()
-    assert len(kept) == 6 and "guest5" in {r.name for r in kept}
-
-
-def test_parent_in_use(spark, chain):
-    _, final = chain
-    removed = spark.createDataFrame([(6,)], "id_customer bigint")
-    report = V.check_parent_removal(final, "viewers", removed).collect()
-    assert [(r.row_key, r.value) for r in report] == [("6", "reviews")]
-    unused = spark.createDataFrame([(5,)], "id_cinema bigint")
-    assert V.check_parent_removal(final, "cinemas", unused).count() == 0
+        SA.ticket_cinema(with_rows(after, "tickets", ticket(8, 51, 77, 1)), strict=True)
+    operations = sorted(r.operation for r in A.ticket_audit_log(before["ticket_changes"]).collect())
+    assert operations == ["DELETE", "INSERT", "UPDATE", "UPDATE"]
+
+
+def test_reports(after):
+    assert rows(R.repeat_customers(after)) == [("Ada",), ("Cleo",)]
+    assert rows(R.underage_viewers(after)) == [("Ada", 14)]
+    ratings = [tuple(r) for r in R.film_ratings(after).collect()]
+    assert ratings == [("Night Ferry", 9.0), ("Kites", 6.5), ("Salt", 0.0)]
+    assert rows(R.vip_customers(after)) == [("Ben",), ("Cleo",)]
+    assert rows(R.multi_cinema_customers(after)) == [("Ada", 2), ("Cleo", 2)]
+    assert rows(R.multi_city_customers(after)) == [("Ada", 2)]
+    assert rows(R.film_in_cinema(after)) == [
+        ("Aurora", "Kites"), ("Aurora", "Night Ferry"), ("Comet", "Night Ferry"), ("Dune", "Salt")]
+    assert R.customer_without_age(after).columns == ["id_customer", "name"]
+    assert sorted(r.name for r in R.hall_in_cinema(after).collect()) == ["Aurora", "Aurora", "Comet", "Dune"]
+
+
+def test_namesakes_and_repeated_screenings(after):
+    namesake = with_rows(with_rows(after, "viewers", (54, 20, "Ben")), "tickets", ticket(7, 54, 1, 10))
+    assert ("Ben",) in rows(R.repeat_customers(namesake))
+    again = with_rows(after, "tickets", ticket(7, 52, 4, 20))
+    assert ("Ben",) in rows(R.repeat_customers(again))
+    assert ("Ben",) not in rows(R.repeat_customers(again, unit="sessions"))
+
+
+def test_films_of_one_title_share_their_reviews(after):
+    renamed = after["films"].withColumn("film", F.when(F.col("id_film") == 8, "Kites").otherwise(F.col("film")))
+    assert dict(rows(R.film_ratings(after | {"films": renamed}))) == {"Kites": pytest.approx(22 / 3), "Salt": 0.0}
+
+
+def test_unknown_conditions_keep_rows(after):
+    assert [r[2] for r in rows(C.delete_where(after["viewers"].where("id_customer > 51"), F.col("age") > 20))] == ["Cleo"]
+
+
+def test_parents_in_use(spark, after):
+    removed = spark.createDataFrame([(10,), (40,)], "id_cinema bigint")
+    report = V.check_parent_removal(after, "cinemas", removed).collect()
+    assert [(r.row_key, r.value) for r in report] == [("10", "halls")]
