@@ -314,9 +314,10 @@ def _run(spark: SparkSession, job: str) -> str:
 def ingest_ticket_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Loads upload lines into tickets, quarantining bad lines; returns the appended rows."""
     db = load_catalog(spark, folder)
+    last_change_id = db["ticket_changes"].agg(F.max("change_id")).first()[0] or 0
     return J.ingest_ticket_uploads(
         spark, db["ticket_uploads"], db["tickets"], db["viewers"], db["screenings"],
-        _run(spark, "ingest_ticket_uploads"), as_of=AS_OF,
+        _run(spark, "ingest_ticket_uploads"), as_of=AS_OF, role="cashier", last_change_id=last_change_id,
     )
 
 

@@ -36,12 +36,13 @@ def start_cinema_summary(
 
     ``start`` is the summary before the feed (one row per venue); it is
     written once under ``checkpoint`` so that micro-batches read a small
-    stored table.  ``venues`` is ``(id_session, id_cinema)``.  After every
+    stored table, and written again if an earlier start stopped before that
+    was done.  ``venues`` is ``(id_session, id_cinema)``.  After every
     micro-batch, ``<out_path>/epoch=<id>`` holds the full summary.
     """
     start_path = join(checkpoint, "start")
     start_table = read_if_exists(spark, start_path, S.CINEMA_SUMMARY)
-    if start_table is None:
+    if start_table is None or start_table.isEmpty():
         start_table = stage(start.select(*S.CINEMA_SUMMARY.fieldNames()), start_path)
     deltas = (
         signed_images(distinct_changes(narrow(changes, "id_session", "price", keep=("ts",)), dedupe_horizon))
@@ -77,7 +78,7 @@ def start_hourly_revenue(
     venues: DataFrame,
     out_path: str,
     checkpoint: str,
-    lateness: str = "3 days",
+    lateness: str = "4 days",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Starts the query keeping net revenue and tickets per venue and hour of ``ts``.

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from boxoffice import schema as S
@@ -27,10 +28,13 @@ def _arrivals(spark, db, folder):
     return [(first, os.path.join(folder, "a")), (second, os.path.join(folder, "b"))]
 
 
-def test_summary_stream_survives_a_restart(spark, sf0001):
+@pytest.mark.parametrize("interrupted", [False, True])
+def test_summary_stream_survives_a_restart(spark, sf0001, interrupted):
     db = load_catalog(spark, sf0001)
     work = tempfile.mkdtemp(prefix="boxoffice-stream-")
     feed, out, checkpoint = os.path.join(work, "feed"), os.path.join(work, "out"), os.path.join(work, "ck")
+    if interrupted:  # what a start leaves that stopped while writing its totals
+        os.makedirs(os.path.join(checkpoint, "start", "_temporary"))
     venues = session_venues(db["screenings"], db["halls"])
     start = cinema_summary(db, ordered=False)
     for part, path in _arrivals(spark, db, feed):
