@@ -1,36 +1,49 @@
 """Film recommendations from review marks, with alternating least squares.
 
 Marks in the valid range (0 to 10) become explicit ratings, one per
-customer and film (repeated reviews average).  Spark's ALS factorises the
-rating matrix in parallel, blocks of users and items exchanged by shuffles,
-so neither side is ever collected.  Each customer's best-scored films are
-then filtered against what they already saw (a ticket for a screening of
-the film) or reviewed.
+customer and film (repeated reviews average).  Spark's ALS turns customers
+and films into short taste vectors whose product predicts a mark.
+
+Scoring every film for every customer would grow with their product.
+Instead, customers are grouped by taste, all films are ranked once per group,
+and a customer's own score decides among the best places of their group's
+ranking that hold films new to them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-INT_MAX = 2**31 - 1
+from boxoffice.functions.keys import size_checked
+from boxoffice.functions.numbering import numbered
+from boxoffice.plans.workspace import join, stage
+
+# Most rows of the films' rankings that are broadcast (about a hundred bytes each).
+BROADCAST_PLACES = 500_000
 
 
 def ratings(reviews: DataFrame) -> DataFrame:
-    """``(id_customer, id_film, rating)`` from in-range marks; ids must fit ALS's int ids."""
-    valid = reviews.filter(
-        F.col("mark").between(0, 10)
-        & F.col("id_customer").between(0, INT_MAX)
-        & F.col("id_film").between(0, INT_MAX)
-    )
+    """``(id_customer, id_film, rating)`` from in-range marks."""
+    valid = reviews.filter(F.col("mark").between(0, 10) & F.col("id_customer").isNotNull() & F.col("id_film").isNotNull())
     return valid.groupBy("id_customer", "id_film").agg(F.avg("mark").alias("rating"))
 
 
+def with_numbers(data: DataFrame, folder: str) -> DataFrame:
+    """Ratings with ``customer`` and ``film``: their ids numbered from 0, as ALS takes 32-bit ids only."""
+    for column, number in (("id_customer", "customer"), ("id_film", "film")):
+        ids = numbered(data.select(column).distinct(), number, join(folder, number))
+        data = data.join(ids.withColumn(number, F.col(number).cast("int")), column)
+    return stage(data, join(folder, "ratings"))
+
+
 def centred(data: DataFrame, mean: float) -> DataFrame:
     """Ratings minus their mean: ALS has no bias term, so it models deviations from the mean."""
     return data.withColumn("rating", F.col("rating") - F.lit(mean))
@@ -45,8 +58,8 @@ def fit(
 ) -> ALSModel:
     """Fits ALS on explicit ratings, choosing rank and penalty on a validation share."""
     als = ALS(
-        userCol="id_customer",
-        itemCol="id_film",
+        userCol="customer",
+        itemCol="film",
         ratingCol="rating",
         maxIter=max_iter,
         coldStartStrategy="drop",
@@ -67,65 +80,94 @@ def seen_films(db: Mapping[str, DataFrame]) -> DataFrame:
     """``(id_customer, id_film)`` pairs a customer holds a ticket for or reviewed."""
     visits = db["tickets"].select("id_customer", "id_session").distinct()
     watched = visits.join(db["screenings"].select("id_session", "id_film"), "id_session").select("id_customer", "id_film")
-    return watched.unionByName(db["reviews"].select("id_customer", "id_film"))
+    return watched.unionByName(db["reviews"].select("id_customer", "id_film")).distinct()
+
+
+def _product(one: Column, other: Column) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda s, x: s + x)
+
+
+def _vector(values: Sequence[float]) -> Column:
+    return F.array(*[F.lit(float(v)) for v in values])
 
 
-def candidate_tiers(users: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """``(id_customer, tier)``: each customer needs ``k`` plus their seen-film count candidates.
+def ranked_films(films: DataFrame, tastes: Sequence[Sequence[float]], path: str) -> DataFrame:
+    """All films by predicted mark, once per taste: ``(taste_group, place, id_film, film_taste)``.
 
-    ``tier`` is that need rounded up to a power of two, so a customer gets
-    at most twice the candidates they need and the walk-in account, which
-    has seen nearly every film, does not raise the count for everyone else.
+    ``taste_group`` is the position in ``tastes`` and ``place`` counts from 1.  One
+    distributed sort orders all groups, so no task has to hold a whole ranking.
     """
-    counts = seen.distinct().groupBy("id_customer").agg(F.count(F.lit(1)).alias("n_seen"))
-    need = F.lit(k) + F.coalesce(F.col("n_seen"), F.lit(0))
-    return users.join(counts, "id_customer", "left").select(
-        "id_customer", F.pow(F.lit(2.0), F.ceil(F.log2(need))).cast("int").alias("tier")
+    scores = F.array(
+        *[F.struct(F.lit(g).alias("taste_group"), _product(F.col("film_taste"), _vector(t)).alias("score")) for g, t in enumerate(tastes)]
+    )
+    ordered = films.select("id_film", "film_taste", F.explode(scores).alias("s")).select(
+        "s.taste_group", "s.score", "id_film", "film_taste"
+    ).orderBy("taste_group", F.desc("score"), "id_film")
+    counted = numbered(ordered, "number", path)
+    starts = counted.groupBy("taste_group").agg(F.min("number").alias("start"))
+    return counted.join(F.broadcast(starts), "taste_group").select(
+        "taste_group", (F.col("number") - F.col("start") + 1).alias("place"), "id_film", "film_taste"
     )
 
 
-def film_recommendations(db: Mapping[str, DataFrame], k: int = 5, **als) -> DataFrame:
-    """Up to ``k`` unseen films per reviewing customer: ``(id_customer, id_film, score, rank)``.
+def film_recommendations(
+    db: Mapping[str, DataFrame], folder: str, k: int = 5, groups: int = 16, choice: int = 20, **als
+) -> DataFrame:
+    """The best ``k`` unseen films for every customer: ``(id_customer, id_film, score, rank)``.
 
-    ALS scores every film for every customer in blocks.  A customer keeps
-    at least ``k`` plus the number of films they have seen as candidates,
-    so removing seen films never leaves fewer than ``k`` when that many
-    unseen films exist; the best ``k`` remaining are kept.  Customers are
-    grouped into power-of-two candidate tiers (a handful of jobs), so the
-    candidate rows grow with the seen pairs, not with customers times films.
+    Of the ranking of their group, customers get as many places as they have
+    seen films, and ``choice`` more.  At least ``choice`` of these are new to them, if
+    there are so many, and their own taste picks the best ``k``.  The rows
+    compared thus grow with the films seen, not with customers times films.
+    Customers without reviews have the average taste; without any valid
+    review there are no recommendations.  Intermediate tables go to ``folder``.
     """
-    data = ratings(db["reviews"])
-    mean = data.agg(F.avg("rating")).first()[0] or 0.0
-    model = fit(centred(data, mean), **als)
-    seen = seen_films(db).distinct()
-    users = data.select("id_customer").distinct()
-    tiers = candidate_tiers(users, seen, k)
-    sizes = sorted(r.tier for r in tiers.select("tier").distinct().collect())
-    recs = None
-    for size in sizes:
-        part = model.recommendForUserSubset(tiers.filter(F.col("tier") == size).select("id_customer"), size)
-        recs = part if recs is None else recs.unionByName(part)
-    if recs is None:
+    data = with_numbers(ratings(db["reviews"]), folder)
+    mean = data.agg(F.avg("rating")).first()[0]
+    if mean is None:
         return data.sparkSession.createDataFrame([], "id_customer bigint, id_film bigint, score double, rank int")
-    scored = recs.select("id_customer", F.explode("recommendations").alias("rec")).select(
-        "id_customer",
-        F.col("rec.id_film").cast("bigint").alias("id_film"),
-        (F.col("rec.rating") + F.lit(mean)).cast("double").alias("score"),
+    model = fit(centred(data, mean), **als)
+
+    def tastes(factors: DataFrame, number: str, column: str, into: str) -> DataFrame:
+        ids = data.select(number, column).distinct()
+        return factors.select(F.col("id").alias(number), F.col("features").alias(into)).join(ids, number).drop(number)
+
+    people = stage(tastes(model.userFactors, "customer", "id_customer", "taste"), join(folder, "customer_tastes"))
+    points = people.withColumn("point", array_to_vector("taste"))
+    clusters = KMeans(featuresCol="point", predictionCol="taste_group", k=groups, seed=7).fit(points)
+    average = people.agg(*[F.avg(F.col("taste")[i]) for i in range(model.rank)]).first()
+    centres = [*clusters.clusterCenters(), average]
+
+    films = db["films"].select("id_film").where("id_film IS NOT NULL").distinct().join(
+        tastes(model.itemFactors, "film", "id_film", "film_taste"), "id_film", "left"
     )
-    unseen = scored.join(seen, ["id_customer", "id_film"], "left_anti").join(
-        db["films"].select("id_film"), "id_film", "left_semi"
+    films = films.withColumn("film_taste", F.coalesce("film_taste", _vector([0.0] * model.rank).cast("array<float>")))
+    places = ranked_films(films, centres, join(folder, "ranked_films"))
+
+    seen = stage(seen_films(db), join(folder, "seen_films"))
+    counts = seen.groupBy("id_customer").agg(F.count(F.lit(1)).alias("n_seen"))
+    customers = (
+        db["viewers"].select("id_customer").where("id_customer IS NOT NULL").distinct()
+        .join(clusters.transform(points).drop("point"), "id_customer", "left")
+        .join(counts, "id_customer", "left")
+        .select(
+            "id_customer",
+            F.coalesce("taste", _vector(average).cast("array<float>")).alias("taste"),
+            F.coalesce("taste_group", F.lit(len(centres) - 1)).alias("taste_group"),
+            F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce("n_seen", F.lit(0)) + max(k, choice))).alias("place"),
+        )
     )
-    order = Window.partitionBy("id_customer").orderBy(F.desc("score"), F.asc("id_film"))
-    return (
-        unseen.withColumn("rank", F.row_number().over(order))
-        .filter(F.col("rank") <= k)
-        .select(F.col("id_customer").cast("bigint"), "id_film", "score", F.col("rank").cast("int"))
+    new = customers.join(size_checked(places, BROADCAST_PLACES), ["taste_group", "place"]).join(
+        seen, ["id_customer", "id_film"], "left_anti"
     )
+    scored = new.select("id_customer", "id_film", (_product(F.col("taste"), F.col("film_taste")) + F.lit(mean)).alias("score"))
+    order = Window.partitionBy("id_customer").orderBy(F.desc("score"), F.asc("id_film"))
+    return scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
-def heldout_rmse(reviews: DataFrame, fraction: float = 0.2, seed: int = 11, **als) -> tuple[float, float]:
+def heldout_rmse(reviews: DataFrame, folder: str, fraction: float = 0.2, seed: int = 11, **als) -> tuple[float, float]:
     """RMSE of ALS and of the training mean on a held-out share of ratings."""
-    data = ratings(reviews)
+    data = with_numbers(ratings(reviews), folder)
     train, test = data.randomSplit([1 - fraction, fraction], seed)
     mean = train.agg(F.avg("rating")).first()[0]
     model = fit(centred(train, mean), **als)

@@ -362,8 +362,8 @@ def approx_top_films(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def film_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Up to five unseen films per reviewing customer, from ALS on review marks."""
-    return RC.film_recommendations(load_catalog(spark, folder))
+    """Up to five unseen films for every customer, from ALS on review marks."""
+    return RC.film_recommendations(load_catalog(spark, folder), _run(spark, "film_recommendations"))
 
 
 def review_mark_prediction(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -23,31 +24,45 @@ def _taste_reviews(spark, customers=120, films=40, seed=3):
 
 
 def test_als_beats_the_mean_when_marks_have_structure(spark):
-    model, mean = RC.heldout_rmse(_taste_reviews(spark), ranks=(2, 4), regs=(0.05, 0.5), max_iter=8)
+    model, mean = RC.heldout_rmse(_taste_reviews(spark), tempfile.mkdtemp(prefix="boxoffice-als-"), ranks=(2, 4), regs=(0.05, 0.5), max_iter=8)
     assert model < 0.6 * mean
 
 
-def test_recommendations_skip_seen_films(spark):
-    reviews = _taste_reviews(spark, customers=30, films=20)
+def test_recommendations_reach_every_customer_and_skip_seen_films(spark):
+    # Made-up chain; customer ids lie beyond 32 bits, 999 never wrote a review, 1000 saw all films but one.
+    far = 1 << 40
+    reviews = _taste_reviews(spark, customers=30, films=20).withColumn("id_customer", F.col("id_customer") + far)
     films = spark.range(20).select(F.col("id").alias("id_film"))
     screenings = spark.createDataFrame([(100 + f, f) for f in range(20)], "id_session bigint, id_film bigint")
-    tickets = spark.createDataFrame([(1, 0, 100 + 1), (2, 0, 100 + 3)], "id_ticket bigint, id_customer bigint, id_session bigint")
-    db = {"reviews": reviews, "films": films, "screenings": screenings, "tickets": tickets}
-    recs = RC.film_recommendations(db, k=3, ranks=(2,), regs=(0.1,), max_iter=5)
-    seen = {(r.id_customer, r.id_film) for r in RC.seen_films(db).collect()}
-    got = recs.collect()
-    assert got
-    assert not {(r.id_customer, r.id_film) for r in got} & seen
-    per_customer = {}
+    sold = [(far, 101), (far + 1, 103), *((1000, 100 + f) for f in range(19))]
+    tickets = spark.createDataFrame([(n, *t) for n, t in enumerate(sold)], "id_ticket bigint, id_customer bigint, id_session bigint")
+    ids = [*range(far, far + 30), 999, 1000]
+    viewers = spark.createDataFrame([(c,) for c in ids] + [(far,), (None,)], "id_customer bigint")
+    db = {"reviews": reviews, "films": films, "screenings": screenings, "tickets": tickets, "viewers": viewers}
+    folder = tempfile.mkdtemp(prefix="boxoffice-als-")
+    got = RC.film_recommendations(db, folder, k=3, groups=4, choice=3, ranks=(2,), regs=(0.1,), max_iter=5).collect()
+    seen = {}
+    for r in RC.seen_films(db).collect():
+        seen.setdefault(r.id_customer, set()).add(r.id_film)
+    per_customer = {c: [] for c in ids}
     for r in got:
-        per_customer.setdefault(r.id_customer, []).append(r)
-    for rows in per_customer.values():
-        assert len(rows) <= 3
-        ordered = sorted(rows, key=lambda r: r.rank)
-        assert [r.rank for r in ordered] == list(range(1, len(rows) + 1))
-        assert [r.score for r in ordered] == sorted((r.score for r in rows), reverse=True)
-    # Customer 0 liked even films; the best unseen suggestions stay on that side.
-    assert all(r.id_film % 2 == 0 for r in per_customer[0])
+        assert r.id_film not in seen.get(r.id_customer, ())
+        per_customer[r.id_customer].append(r)
+    for c, rows in per_customer.items():
+        rows.sort(key=lambda r: r.rank)
+        assert [r.rank for r in rows] == list(range(1, min(3, 20 - len(seen.get(c, ()))) + 1))
+        assert [r.score for r in rows] == sorted((r.score for r in rows), reverse=True)
+    assert [r.id_film for r in per_customer[1000]] == [19]
+
+
+def test_recommendations_follow_taste(spark):
+    reviews = _taste_reviews(spark)
+    films = spark.range(40).select(F.col("id").alias("id_film"))
+    none = spark.createDataFrame([], "id_ticket bigint, id_customer bigint, id_session bigint, id_film bigint")
+    db = {"reviews": reviews, "films": films, "screenings": none, "tickets": none, "viewers": reviews}
+    folder = tempfile.mkdtemp(prefix="boxoffice-als-")
+    got = RC.film_recommendations(db, folder, k=3, groups=4, ranks=(2,), regs=(0.1,), max_iter=8).collect()
+    assert sum(r.id_customer % 2 == r.id_film % 2 for r in got) >= 0.95 * len(got) > 0
 
 
 def test_text_model_learns_words_that_carry_the_mark(spark):
@@ -76,16 +91,3 @@ def test_registered_models_run_over_the_tables(spark, sf0001):
     assert recs.filter("rank > 5").count() == 0
     marks = Q.review_mark_prediction(spark, sf0001)
     assert {"predicted_mark", "split"} <= set(marks.columns)
-
-
-def test_candidate_tiers_cover_each_customer_need(spark):
-    # Made-up viewing history: customer 1 has seen 100 films, the others 0 to 3.
-    seen = spark.createDataFrame(
-        [(1, f) for f in range(100)] + [(2, 0), (3, 0), (3, 1), (3, 2), (3, 2)],
-        "id_customer bigint, id_film bigint",
-    )
-    users = spark.createDataFrame([(c,) for c in (1, 2, 3, 4)], "id_customer bigint")
-    tiers = {r.id_customer: r.tier for r in RC.candidate_tiers(users, seen, k=5).collect()}
-    needs = {1: 105, 2: 6, 3: 8, 4: 5}
-    for c, need in needs.items():
-        assert need <= tiers[c] < 2 * need

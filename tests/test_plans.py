@@ -8,8 +8,8 @@ import pytest
 
 from boxoffice.plans import queries as Q
 
-# The two learned queries run Spark ML estimators, whose scoring is Spark's own.
-LEARNED = {"film_recommendations", "review_mark_prediction"}
+# The text model is a Spark ML pipeline, whose scoring is Spark's own.
+LEARNED = {"review_mark_prediction"}
 NAMES = sorted(
     name
     for name, fn in inspect.getmembers(Q, inspect.isfunction)
