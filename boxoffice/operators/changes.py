@@ -52,11 +52,12 @@ def image(changes_op: Column, old_row: Column, new_row: Column) -> Column:
     return F.when(changes_op == DELETE, old_row).otherwise(new_row)
 
 
-def touched_ids(changes: DataFrame) -> DataFrame:
+def touched_ids(changes: DataFrame, *keep: str) -> DataFrame:
     """One event per ticket id a change touches.
 
-    Columns: ``id_ticket, change_id, deleted, row``.  An UPDATE that changes
-    the ticket id is a DELETE of the old id and an INSERT of the new one.
+    Columns: ``id_ticket, change_id, deleted, row`` and those of ``keep``.  An UPDATE that
+    changes the ticket id is a DELETE of the old id and an INSERT of the new
+    one.  A change whose image has no ticket id touches no ticket.
     """
     op, old, new = F.col("op"), F.col("old_row"), F.col("new_row")
     main = F.struct(
@@ -73,9 +74,10 @@ def touched_ids(changes: DataFrame) -> DataFrame:
             F.lit(None).cast(S.TICKETS).alias("row"),
         ),
     )
-    events = changes.select("change_id", F.explode(F.array(main, dropped)).alias("e"))
-    return events.filter(F.col("e").isNotNull()).select(
-        F.col("e.id_ticket").alias("id_ticket"), "change_id", F.col("e.deleted").alias("deleted"), F.col("e.row").alias("row")
+    named = changes.where(image(op, old, new)["id_ticket"].isNotNull())
+    events = named.select("change_id", *keep, F.explode(F.array(main, dropped)).alias("e"))
+    return events.filter(F.col("e.id_ticket").isNotNull()).select(
+        F.col("e.id_ticket").alias("id_ticket"), "change_id", *keep, F.col("e.deleted").alias("deleted"), F.col("e.row").alias("row")
     )
 
 
@@ -238,13 +240,14 @@ rights AS (
                              ELSE [privilege] END) AS p
     FROM role_grants WHERE table_name = 'tickets')),
 allowed AS (SELECT f.* FROM feed f JOIN rights r ON f.role = r.role AND f.op = r.privilege),
+named AS (SELECT * FROM allowed WHERE (CASE WHEN op = 'DELETE' THEN old_row ELSE new_row END).id_ticket IS NOT NULL),
 events AS (
   SELECT CASE WHEN op = 'DELETE' THEN old_row.id_ticket ELSE new_row.id_ticket END AS id_ticket,
          change_id, op = 'DELETE' AS deleted, new_row AS row
-  FROM allowed
+  FROM named
   UNION ALL
   SELECT old_row.id_ticket, change_id, true, NULL
-  FROM allowed WHERE op = 'UPDATE' AND old_row.id_ticket IS DISTINCT FROM new_row.id_ticket),
+  FROM named WHERE op = 'UPDATE' AND old_row.id_ticket <> new_row.id_ticket),
 latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_ticket ORDER BY change_id DESC) AS k FROM events)
   WHERE k = 1)

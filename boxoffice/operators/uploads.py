@@ -15,14 +15,16 @@ from __future__ import annotations
 
 import datetime as dt
 import operator
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxoffice import schema as S
-from boxoffice.functions.keys import size_checked_together
 from boxoffice.functions.convert import clean_text, to_date, to_integer
+from boxoffice.functions.keys import size_checked, size_checked_together
+from boxoffice.operators.sales import ticket_cinema
 
 # Converted column, its type, in the order failures are listed.
 CONVERSIONS = (
@@ -183,3 +185,31 @@ INGEST_TICKET_UPLOADS_SQL = (
     _assess_sql("(SELECT DISTINCT ON (src_file, line_no) * FROM ticket_uploads)")
     + "SELECT id_ticket, id_customer, id_session, buy_time, price, place FROM j WHERE len(failed_rules) = 0\n"
 )
+
+
+def lookup_tickets(db: Mapping[str, DataFrame], ids: DataFrame, strict: bool = False) -> DataFrame:
+    """Whether the ticket ids of ``ids`` are sold, and at which venue: ``(id_ticket, known, id_cinema)``.
+
+    The venue is NULL for unknown tickets and for those that reach no existing
+    venue; ``strict`` raises :class:`LookupError` when there are any.
+    """
+    wanted = ids.select("id_ticket").where("id_ticket IS NOT NULL").distinct()
+    sold = db["tickets"].join(size_checked(wanted), "id_ticket", "left_semi")
+    places = {name: db[name] for name in ("screenings", "halls", "cinemas")}
+    found = ticket_cinema({"tickets": sold, **places}).withColumn("known", F.lit(True))
+    result = wanted.join(found, "id_ticket", "left").select("id_ticket", F.coalesce("known", F.lit(False)).alias("known"), "id_cinema")
+    if strict:
+        missing = result.where("id_cinema IS NULL").agg(F.count(F.lit(1)).alias("n"), F.min("id_ticket").alias("first")).first()
+        if missing["n"]:
+            raise LookupError(f"{missing['n']} tickets without a venue, the first is {missing['first']}")
+    return result
+
+
+LOOKUP_TICKETS_SQL = f"""
+WITH asked AS (SELECT DISTINCT id_ticket FROM ({CONFORM_TABLE_SQL}) WHERE id_ticket IS NOT NULL)
+SELECT a.id_ticket, count(t.id_ticket) > 0 AS known, max(c.id_cinema) AS id_cinema
+FROM asked a LEFT JOIN tickets t ON a.id_ticket = t.id_ticket
+LEFT JOIN (screenings s JOIN halls h ON s.id_hall = h.id_hall JOIN cinemas c ON h.id_cinema = c.id_cinema)
+  ON t.id_session = s.id_session
+GROUP BY a.id_ticket
+"""

@@ -200,6 +200,45 @@ def ingest_ticket_uploads(
     return appended if appended is not None else spark.createDataFrame([], S.TICKETS)
 
 
+def validate_batch(
+    spark: SparkSession,
+    uploads: DataFrame,
+    tickets: DataFrame,
+    viewers: DataFrame,
+    screenings: DataFrame,
+    out_folder: str,
+    as_of=None,
+    on_error: str = "quarantine",
+) -> DataFrame:
+    """Checks every upload line; writes ``accepted=true`` and ``accepted=false`` under ``out_folder``.
+
+    Both hold ``src_file``, ``line_no`` and the rules that ``failed``.  With
+    ``on_error="fail"`` any bad line raises :class:`BatchRejected` and nothing is written.
+    """
+    if on_error not in ON_ERROR_MODES:
+        raise ValueError(f"on_error must be one of {ON_ERROR_MODES}")
+    outcome = U.validate_batch(uploads, tickets, viewers, screenings, as_of)
+    if on_error == "fail":
+        rejected = outcome.where("NOT accepted").count()
+        if rejected:
+            raise BatchRejected(f"{rejected} upload lines failed their rules")
+    outcome.write.mode("overwrite").partitionBy("accepted").parquet(out_folder)
+    # An empty batch leaves a folder without files, so the schema is given.
+    return spark.read.schema(S.BATCH_OUTCOME).parquet(out_folder).select(*S.BATCH_OUTCOME.fieldNames())
+
+
+def append_ticket_log(spark: SparkSession, changes: DataFrame, log_folder: str) -> DataFrame:
+    """Appends one ``(time, operation)`` row per change to the log in ``log_folder``; returns the whole log.
+
+    ``changes`` are distinct.  Their rows go to a folder named by a hash of their ids, so
+    other feeds leave them alone and logging the same feed again, such as after a
+    stop, replaces its own rows.
+    """
+    ids = changes.agg(F.bit_xor(F.xxhash64("change_id")).alias("h"), F.count(F.lit(1)).alias("n")).first()
+    write(A.audit_rows(changes), join(log_folder, f"batch=b{(ids['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}-{ids['n']}"))
+    return spark.read.schema(S.TICKET_LOG).parquet(log_folder).select(*S.TICKET_LOG.fieldNames())
+
+
 def _with_batch(schema: T.StructType) -> T.StructType:
     """``schema`` with the batch that the folder name gives."""
     return T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
@@ -213,15 +252,13 @@ def _recorded(
     return None if rows is None else rows.join(ledger.select("batch").distinct(), "batch", "left_semi").drop("batch")
 
 
-def apply_ticket_changes(
-    spark: SparkSession, db: Mapping[str, DataFrame], out_folder: str, batch: str = "feed"
-) -> DataFrame:
+def apply_ticket_changes(spark: SparkSession, db: Mapping[str, DataFrame], out_folder: str) -> DataFrame:
     """Applies the allowed changes of ``db["ticket_changes"]`` to ``db["tickets"]``.
 
     Writes ``tickets`` (the new table, never over the input),
     ``quarantine`` (disallowed changes), ``cinema_summary`` (totals of the
-    new tickets) and ``ticket_log/batch=<batch>`` (one row per allowed
-    change).  Returns the new tickets.
+    new tickets), and appends one row per allowed change to ``ticket_log``.
+    Returns the new tickets.
     """
     feed = stage(
         C.screen_changes(C.dedupe_changes(db["ticket_changes"]), db["role_grants"]), join(out_folder, "_staging", "feed")
@@ -232,7 +269,7 @@ def apply_ticket_changes(
     after = dict(db)
     after["tickets"] = tickets
     write(SU.cinema_summary(after), join(out_folder, "cinema_summary"))
-    write(A.audit_rows(allowed), join(out_folder, "ticket_log", f"batch={batch}"))
+    append_ticket_log(spark, allowed, join(out_folder, "ticket_log"))
     return tickets
 
 
@@ -420,15 +457,22 @@ def _changed_rows(spark: SparkSession, result: DataFrame, changes: DataFrame, ou
     return stage(result, join(out_folder, "tickets"))
 
 
-def insert_rows(spark: SparkSession, tickets: DataFrame, rows: DataFrame, out_folder: str, ts=None) -> DataFrame:
-    """Appends rows; writes ``tickets`` and one INSERT change per row to ``changes``."""
+def insert_rows(
+    spark: SparkSession, tickets: DataFrame, rows: DataFrame, out_folder: str, ts=None,
+    role: str | None = None, last_change_id: int = 0,
+) -> DataFrame:
+    """Appends rows; writes ``tickets`` and one INSERT change per row to ``changes``.
+
+    Here and in the next two jobs the changes are made by ``role`` and numbered after ``last_change_id``.
+    """
     stamp = F.lit(ts) if ts is not None else F.localtimestamp()
-    changes = C.change_rows(rows.select(C.ticket_struct().alias("new")), C.INSERT, stamp)
+    changes = C.change_rows(rows.select(C.ticket_struct().alias("new")), C.INSERT, stamp, last_change_id + 1, role)
     return _changed_rows(spark, C.insert_rows(tickets, rows), changes, out_folder)
 
 
 def update_where(
-    spark: SparkSession, tickets: DataFrame, condition: Column, assignments: Mapping[str, Column], out_folder: str, ts=None
+    spark: SparkSession, tickets: DataFrame, condition: Column, assignments: Mapping[str, Column], out_folder: str, ts=None,
+    role: str | None = None, last_change_id: int = 0,
 ) -> DataFrame:
     """Rewrites matching rows; writes ``tickets`` and one UPDATE change per matching row."""
     stamp = F.lit(ts) if ts is not None else F.localtimestamp()
@@ -439,15 +483,18 @@ def update_where(
             for c in S.TICKET_COLUMNS
         ]
     )
-    changes = C.change_rows(matched.select(C.ticket_struct().alias("old"), new.alias("new")), C.UPDATE, stamp)
+    changes = C.change_rows(matched.select(C.ticket_struct().alias("old"), new.alias("new")), C.UPDATE, stamp, last_change_id + 1, role)
     return _changed_rows(spark, C.update_where(tickets, condition, assignments), changes, out_folder)
 
 
-def delete_where(spark: SparkSession, tickets: DataFrame, condition: Column, out_folder: str, ts=None) -> DataFrame:
+def delete_where(
+    spark: SparkSession, tickets: DataFrame, condition: Column, out_folder: str, ts=None,
+    role: str | None = None, last_change_id: int = 0,
+) -> DataFrame:
     """Removes rows where ``condition`` is true; writes ``tickets`` and one DELETE change per removed row."""
     stamp = F.lit(ts) if ts is not None else F.localtimestamp()
     removed = tickets.filter(F.coalesce(condition, F.lit(False)))
-    changes = C.change_rows(removed.select(C.ticket_struct().alias("old")), C.DELETE, stamp)
+    changes = C.change_rows(removed.select(C.ticket_struct().alias("old")), C.DELETE, stamp, last_change_id + 1, role)
     return _changed_rows(spark, C.delete_where(tickets, condition), changes, out_folder)
 
 

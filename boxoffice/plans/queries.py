@@ -8,14 +8,18 @@ operator.  Nothing runs until the caller writes or collects the result.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxoffice.operators import audience as AU
 from boxoffice.operators import audit as A
 from boxoffice.operators import changes as C
 from boxoffice.operators import estimates as E
+from boxoffice.operators import history as H
 from boxoffice.operators import mark_model as MM
+from boxoffice.operators import programme as P
 from boxoffice.operators import recommend as RC
 from boxoffice.operators import reports as R
 from boxoffice.operators import sales as SA
@@ -215,19 +219,23 @@ def screen_changes(spark: SparkSession, folder: str) -> DataFrame:
 def insert_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The stored tickets with the feed's new sales appended, and one INSERT change per row."""
     db = load_catalog(spark, folder)
-    return J.insert_rows(spark, db["tickets"], C.feed_inserts(db["ticket_changes"]), _run(spark, "insert_rows"))
+    return J.insert_rows(
+        spark, db["tickets"], C.feed_inserts(db["ticket_changes"]), _run(spark, "insert_rows"), **_changed_by(db)
+    )
 
 
 def update_where(spark: SparkSession, folder: str) -> DataFrame:
     """The stored tickets with every price of 270 corrected to 1000, and one UPDATE change per row."""
-    tickets = load_catalog(spark, folder)["tickets"]
-    return J.update_where(spark, tickets, F.col("price") == 270, {"price": F.lit(1000)}, _run(spark, "update_where"))
+    db = load_catalog(spark, folder)
+    return J.update_where(
+        spark, db["tickets"], F.col("price") == 270, {"price": F.lit(1000)}, _run(spark, "update_where"), **_changed_by(db)
+    )
 
 
 def delete_where(spark: SparkSession, folder: str) -> DataFrame:
     """The stored tickets without void and negative sales (price 0 or less)."""
-    tickets = load_catalog(spark, folder)["tickets"]
-    return J.delete_where(spark, tickets, F.col("price") <= 0, _run(spark, "delete_where"))
+    db = load_catalog(spark, folder)
+    return J.delete_where(spark, db["tickets"], F.col("price") <= 0, _run(spark, "delete_where"), **_changed_by(db))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,8 +289,9 @@ def validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticket_audit_log(spark: SparkSession, folder: str) -> DataFrame:
-    """One time and operation log row per distinct ticket change."""
-    return A.ticket_audit_log(load_catalog(spark, folder)["ticket_changes"])
+    """Appends one time and operation row per distinct ticket change to the log, and returns the log."""
+    changes = load_catalog(spark, folder)["ticket_changes"]
+    return J.append_ticket_log(spark, C.dedupe_changes(changes), W.join(_run(spark, "ticket_audit_log"), "ticket_log"))
 
 
 def audit_log_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,20 +313,27 @@ def conform_table(spark: SparkSession, folder: str) -> DataFrame:
 def validate_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Converted upload lines split into accepted and rejected, with the failed rules."""
     db = load_catalog(spark, folder)
-    return U.validate_batch(db["ticket_uploads"], db["tickets"], db["viewers"], db["screenings"], as_of=AS_OF)
+    return J.validate_batch(
+        spark, db["ticket_uploads"], db["tickets"], db["viewers"], db["screenings"], _run(spark, "validate_batch"), as_of=AS_OF
+    )
 
 
 def _run(spark: SparkSession, job: str) -> str:
     return W.run_dir(spark, job)
 
 
+def _changed_by(db: Mapping[str, DataFrame]) -> dict:
+    """Who makes new changes, and the highest change id that the feed uses already."""
+    last = db["ticket_changes"].agg(F.max("change_id")).first()[0]
+    return {"role": "cashier", "last_change_id": last or 0}
+
+
 def ingest_ticket_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Loads upload lines into tickets, quarantining bad lines; returns the appended rows."""
     db = load_catalog(spark, folder)
-    last_change_id = db["ticket_changes"].agg(F.max("change_id")).first()[0] or 0
     return J.ingest_ticket_uploads(
         spark, db["ticket_uploads"], db["tickets"], db["viewers"], db["screenings"],
-        _run(spark, "ingest_ticket_uploads"), as_of=AS_OF, role="cashier", last_change_id=last_change_id,
+        _run(spark, "ingest_ticket_uploads"), as_of=AS_OF, **_changed_by(db),
     )
 
 
@@ -369,3 +385,35 @@ def film_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def review_mark_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted mark of every review with text, from a model trained on in-range marks."""
     return MM.review_mark_prediction(load_catalog(spark, folder)["reviews"])
+
+
+def clashing_screenings(spark: SparkSession, folder: str) -> DataFrame:
+    """Screenings that overlap in the same hall."""
+    return P.clashing_screenings(load_catalog(spark, folder))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's new customers who buy again within 90 days."""
+    return AU.customer_retention(load_catalog(spark, folder)["tickets"], as_of=AS_OF)
+
+
+def films_seen_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each film, the ten other films that most of its customers saw."""
+    return AU.films_seen_together(load_catalog(spark, folder))
+
+
+def ticket_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every ticket, with the changes that began and ended it."""
+    db = load_catalog(spark, folder)
+    return H.ticket_history(db["tickets"], db["ticket_changes"], db["role_grants"])
+
+
+def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket changes per venue made before the purchase date or more than three days after it."""
+    return H.late_change_report(load_catalog(spark, folder))
+
+
+def lookup_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Which ticket ids of the upload files are sold already, and at which venue."""
+    db = load_catalog(spark, folder)
+    return U.lookup_tickets(db, U.conform(db["ticket_uploads"]))

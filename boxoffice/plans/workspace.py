@@ -47,11 +47,6 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFr
         return None
 
 
-def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain path; other paths unchanged."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Writes Parquet; ``overwrite`` makes a rerun replace what a failed run left."""
     df.write.mode(mode).parquet(path)

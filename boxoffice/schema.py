@@ -100,11 +100,6 @@ VIOLATIONS = _struct(
     ("row_key", StringType()),
     ("value", StringType()),
 )
-CONFORMED_UPLOADS = StructType(
-    [StructField("src_file", StringType()), StructField("line_no", IntegerType())]
-    + list(TICKETS.fields)
-    + [StructField("failed", ArrayType(StringType(), True))]
-)
 BATCH_OUTCOME = _struct(
     ("src_file", StringType()),
     ("line_no", IntegerType()),
@@ -161,7 +156,6 @@ RANGES: dict[str, tuple[tuple[str, int | None, int | None], ...]] = {
 # Allowed values, compared as exact strings.
 HALL_CLASSES = ("base", "vip")
 GENRES = ("animated", "comedy", "documentary", "drama", "horror", "sci-fi", "thriller")
-LOG_OPERATIONS = ("INSERT", "UPDATE", "DELETE")
 ENUMS: dict[str, tuple[tuple[str, tuple[str, ...]], ...]] = {
     "halls": (("specification", HALL_CLASSES),),
     "films": (("genre", GENRES),),

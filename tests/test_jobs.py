@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from boxoffice.operators import uploads as U
 from boxoffice.plans import jobs as J
 from boxoffice.sources.tables import load_catalog
 
@@ -138,3 +139,42 @@ def test_two_ingests_number_their_changes_apart(spark, odd):
     changes = spark.read.parquet(os.path.join(out, "changes")).select("change_id", "role").collect()
     assert len({c.change_id for c in changes}) == len(changes) > 0
     assert min(c.change_id for c in changes) > 1000 and {c.role for c in changes} == {"cashier"}
+
+
+def test_validation_separates_lines_or_refuses_them_all(spark, odd):
+    db = load_catalog(spark, odd)
+    run = [db["ticket_uploads"], db["tickets"], db["viewers"], db["screenings"]]
+    out = _out()
+    outcome = J.validate_batch(spark, *run, out)
+    assert outcome.where("accepted <> (size(failed) = 0)").count() == 0
+    assert outcome.count() == db["ticket_uploads"].count()
+    assert {"accepted=true", "accepted=false"} <= set(os.listdir(out))
+    refused = os.path.join(_out(), "outcome")
+    with pytest.raises(J.BatchRejected):
+        J.validate_batch(spark, *run, refused, on_error="fail")
+    assert not os.path.exists(refused)
+
+
+def test_feeds_share_a_log_without_replacing_each_other(spark, odd):
+    changes = load_catalog(spark, odd)["ticket_changes"].dropDuplicates(["change_id"])
+    out = _out()
+    J.append_ticket_log(spark, changes.where("change_id % 2 = 0"), out)
+    for _ in range(2):  # logging a feed again changes nothing
+        log = J.append_ticket_log(spark, changes.where("change_id % 2 = 1"), out)
+        assert log.count() == changes.count()
+
+
+def test_row_changes_follow_the_feed(spark, odd):
+    db = load_catalog(spark, odd)
+    last, out = 10**6, _out()
+    J.delete_where(spark, db["tickets"], F.col("price") <= 0, out, role="cashier", last_change_id=last)
+    made = spark.read.parquet(os.path.join(out, "changes")).select("change_id", "role").collect()
+    assert made and min(c.change_id for c in made) > last and {c.role for c in made} == {"cashier"}
+
+
+def test_strict_lookup_names_what_is_missing(spark, odd):
+    db = load_catalog(spark, odd)
+    ids = spark.createDataFrame([(-5,), (-5,), (None,)], "id_ticket bigint")
+    assert [tuple(r) for r in U.lookup_tickets(db, ids).collect()] == [(-5, False, None)]
+    with pytest.raises(LookupError, match="1 tickets without a venue"):
+        U.lookup_tickets(db, ids, strict=True)

@@ -11,8 +11,11 @@ import os
 
 import pytest
 
+from boxoffice.operators import audience as AU
 from boxoffice.operators import audit as A
 from boxoffice.operators import changes as C
+from boxoffice.operators import history as H
+from boxoffice.operators import programme as P
 from boxoffice.operators import reports as R
 from boxoffice.operators import sales as SA
 from boxoffice.operators import summary as SU
@@ -84,6 +87,12 @@ BATCH = [
     ("load_catalog_tables", Q.load_catalog_tables, J.LOAD_CATALOG_TABLES_SQL),
     ("add_cinemas", Q.add_cinemas, J.ADD_CINEMAS_SQL),
     ("publish_for_role", Q.publish_for_role, J.PUBLISH_FOR_ROLE_SQL),
+    ("clashing_screenings", Q.clashing_screenings, P.CLASHING_SCREENINGS_SQL),
+    ("customer_retention", Q.customer_retention, AU.CUSTOMER_RETENTION_SQL),
+    ("films_seen_together", Q.films_seen_together, AU.FILMS_SEEN_TOGETHER_SQL),
+    ("ticket_history", Q.ticket_history, H.TICKET_HISTORY_SQL),
+    ("late_change_report", Q.late_change_report, H.LATE_CHANGE_REPORT_SQL),
+    ("lookup_tickets", Q.lookup_tickets, U.LOOKUP_TICKETS_SQL),
     ("box_office_reports", Q.box_office_reports, J.BOX_OFFICE_REPORTS_SQL),
 ]
 

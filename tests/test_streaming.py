@@ -13,10 +13,12 @@ from boxoffice import schema as S
 from boxoffice.functions.venue import session_venues
 from boxoffice.operators.audit import ticket_audit_log
 from boxoffice.operators.summary import cinema_summary, summary_after
+from boxoffice.operators.uploads import accepted_tickets
 from boxoffice.sources.tables import load_catalog, stream_table
 from boxoffice.streaming.common import run_to_end
 from boxoffice.streaming.feed import start_audit_log
 from boxoffice.streaming.totals import current_summary, hourly_revenue, start_cinema_summary, start_hourly_revenue
+from boxoffice.streaming.uploads import accepted_uploads, start_upload_ingest
 from conftest import rows_of
 
 
@@ -95,3 +97,22 @@ def test_hourly_revenue_counts_late_changes(spark):
         run_to_end(start_hourly_revenue(spark, stream, venues, out, checkpoint))
     got = sorted((r.hour_start, r.net_revenue, r.net_tickets) for r in hourly_revenue(spark, out).collect())
     assert got == [(dt.datetime(2024, 11, 5, 18, 0), 70, 1), (dt.datetime(2024, 11, 5, 20, 0), 280, 3)]
+
+
+def test_upload_stream_equals_one_batch_however_lines_arrive(spark, odd):
+    db = load_catalog(spark, odd)
+    work = tempfile.mkdtemp(prefix="boxoffice-stream-")
+    feed, out, checkpoint = os.path.join(work, "feed"), os.path.join(work, "out"), os.path.join(work, "ck")
+    # Made up: lines of a last file name ids again that earlier files hold, good and bad ones.
+    lines = db["ticket_uploads"]
+    again = lines.where("line_no % 7 = 0").withColumn("src_file", F.lit("again.csv"))
+    parts = [lines.where("line_no % 2 = 0"), lines.where("line_no % 2 = 1"), again]
+    for n, part in enumerate(parts):
+        part.write.parquet(f"{feed}_{n}")
+        os.makedirs(feed, exist_ok=True)
+        os.rename(f"{feed}_{n}", os.path.join(feed, str(n)))
+        uploads = spark.readStream.schema(S.SCHEMAS["ticket_uploads"]).option("recursiveFileLookup", "true").parquet(feed)
+        run_to_end(start_upload_ingest(spark, uploads, db["tickets"], db["viewers"], db["screenings"], out, checkpoint))
+    expected = accepted_tickets(lines.unionByName(again), db["tickets"], db["viewers"], db["screenings"])
+    got = accepted_uploads(spark, out).collect()
+    assert got and rows_of(got) == rows_of(expected.collect())
