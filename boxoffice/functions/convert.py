@@ -1,10 +1,11 @@
-"""Text-to-type conversion of raw ticket upload values.
+"""Text-to-type conversion of uploaded and exported values.
 
-Box-office terminals upload ticket lines as text.  A value is trimmed of
+Box-office terminals upload ticket lines as text, and tables are exported as text.  A value is trimmed of
 white space, and empty text means NULL.  Ids, price and seat convert when
 they are an optionally signed run of ASCII digits that fits the type; a
 purchase date when it is ``d-MON-yyyy`` (one or two day digits, English
-month abbreviation in any case) or ``yyyy-mm-dd`` and a real calendar date.
+month abbreviation in any case) or ``yyyy-mm-dd`` and a real calendar date; a
+time when it is ``y-m-d h:mi:s`` and a real date and time.
 All conversions are built-in expressions, so they run inside whole-stage
 code generation.
 """
@@ -19,6 +20,7 @@ MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT",
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DAY_MONTH_YEAR = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$"
+DATE_AND_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ ]+([0-9]{1,2}:[0-9]{2}:[0-9]{2})$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -47,3 +49,10 @@ def to_date(text: Column) -> Column:
         .when(text.rlike(ISO_DATE), text)
     )
     return F.try_to_date(iso, "yyyy-MM-dd")
+
+
+def to_time(text: Column) -> Column:
+    """``y-m-d h:mi:s``, month and day of one or two digits, as a time without zone; NULL when not a real one."""
+    part = [F.regexp_extract(text, DATE_AND_TIME, n) for n in (1, 2, 3, 4)]
+    iso = F.concat(part[0], F.lit("-"), F.lpad(part[1], 2, "0"), F.lit("-"), F.lpad(part[2], 2, "0"), F.lit(" "), F.lpad(part[3], 8, "0"))
+    return F.when(text.rlike(DATE_AND_TIME), iso.try_cast("timestamp_ntz"))

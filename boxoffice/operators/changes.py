@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxoffice import schema as S
-from boxoffice.functions.keys import size_checked
+from boxoffice.functions.keys import broadcast_if_small, size_checked, written_once
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 PRIVILEGES = (INSERT, UPDATE, DELETE, "SELECT")
@@ -107,8 +107,8 @@ def apply_changes(tickets: DataFrame, changes: DataFrame) -> DataFrame:
     no part.  The touched ids are broadcast when their count allows, so the
     snapshot is scanned once and not shuffled.
     """
-    latest = latest_per_ticket(changes)
-    touched = size_checked(latest.select("id_ticket"))
+    latest = written_once(latest_per_ticket(changes))
+    touched = broadcast_if_small(latest.select("id_ticket"))
     kept = tickets.select(*S.TICKET_COLUMNS).join(touched, "id_ticket", "left_anti")
     upserts = latest.filter(~F.col("deleted")).select("row.*")
     return kept.unionByName(upserts)

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxoffice.functions.keys import size_checked
 from boxoffice.functions.venue import sales_by_session, session_films, session_venues
 
 
@@ -76,13 +77,13 @@ def film_attendance(db: Mapping[str, DataFrame]) -> DataFrame:
     """Screenings, tickets, revenue and distinct customers per film; zeros when never screened."""
     screenings = db["screenings"]
     shows = screenings.groupBy("id_film").agg(F.count(F.lit(1)).alias("screenings"))
-    per_customer = sales_by_session(db["tickets"], "id_customer")
+    # Joined first: grouping by screening and customer would hardly shrink the tickets.
     sold = (
-        per_customer.join(screenings.select("id_session", "id_film"), "id_session")
+        db["tickets"].join(screenings.select("id_session", "id_film"), "id_session")
         .groupBy("id_film")
         .agg(
-            F.sum("tickets").alias("tickets"),
-            F.sum("revenue").alias("revenue"),
+            F.count(F.lit(1)).alias("tickets"),
+            F.sum("price").alias("revenue"),
             F.count_distinct("id_customer").alias("customers"),
         )
     )
@@ -179,11 +180,16 @@ HAVING count(DISTINCT t.place) > h.count_places OR min(t.place) < 1 OR max(t.pla
 
 
 def double_booked_seats(db: Mapping[str, DataFrame]) -> DataFrame:
-    """Seats of a screening sold to two or more distinct ticket ids."""
-    return (
-        db["tickets"].groupBy("id_session", "place")
-        .agg(F.count_distinct("id_ticket").alias("tickets"), F.count_distinct("id_customer").alias("customers"))
-        .filter(F.col("tickets") >= 2)
+    """Seats of a screening sold to two or more distinct ticket ids.
+
+    The lowest and highest id already tell these seats; only their tickets are counted.
+    """
+    tickets = db["tickets"].select("id_session", "place", "id_ticket", "id_customer")
+    ends = tickets.groupBy("id_session", "place").agg(F.min("id_ticket").alias("low"), F.max("id_ticket").alias("high"))
+    doubled = size_checked(ends.where("low < high").select(F.col("id_session").alias("_session"), F.col("place").alias("_place")))
+    same_seat = F.col("id_session").eqNullSafe(F.col("_session")) & F.col("place").eqNullSafe(F.col("_place"))
+    return tickets.join(doubled, same_seat, "left_semi").groupBy("id_session", "place").agg(
+        F.count_distinct("id_ticket").alias("tickets"), F.count_distinct("id_customer").alias("customers")
     )
 
 
@@ -196,8 +202,9 @@ FROM tickets GROUP BY id_session, place HAVING count(DISTINCT id_ticket) >= 2
 
 def reviews_without_ticket(db: Mapping[str, DataFrame]) -> DataFrame:
     """Review rows whose author holds no ticket for any screening of the film."""
-    visits = db["tickets"].select("id_customer", "id_session").distinct()
-    seen = visits.join(db["screenings"].select("id_session", "id_film"), "id_session").select("id_customer", "id_film")
+    visits = db["tickets"].select("id_customer", "id_session")
+    shows = db["screenings"].select("id_session", "id_film")
+    seen = visits.join(shows, "id_session").select("id_customer", "id_film").distinct()
     return db["reviews"].join(seen, ["id_customer", "id_film"], "left_anti")
 
 

@@ -247,48 +247,37 @@ def check_invalid_film_removal(db: Mapping[str, DataFrame]) -> DataFrame:
     return check_parent_removal(db, "films", removed)
 
 
-# Marker entry added once per row, so one aggregation also counts the rows.
-_ROW_MARK = "__row__"
-
-
-def _tag(column: str | None, rule: str) -> Column:
-    return F.struct(F.lit(column).cast("string").alias("column_name"), F.lit(rule).alias("rule"))
-
-
 def _table_counts(df: DataFrame, table: str, references: list[tuple[str, DataFrame]], as_of=None) -> DataFrame:
-    """``(table_name, column_name, rule, n)`` of one table from a single scan, plus its row count.
+    """``(table_name, column_name, rule, n, table_rows)`` of one table from a single aggregation.
 
-    Row-local rules, NULL keys and references to missing parents become tags
-    on each row (``references`` pairs a column with its size-checked missing
-    ids); a marker tag per row carries the row count through the same
-    aggregation.
+    Covers row-local rules, NULL keys and references to missing parents
+    (``references`` pairs a column with its size-checked missing ids).
     """
-    row_tags = F.transform(
-        failed_checks(table, ROW_RULES, as_of), lambda v: F.struct(v["column_name"].alias("column_name"), v["rule"])
-    )
-    extra = [_tag(None, _ROW_MARK)]
+    checks = row_checks(table, ROW_RULES, as_of)
     key = S.KEYS[table]
     if key is not None:
-        extra.append(F.when(F.col(key).isNull(), _tag(key, "primary_key")))
+        checks.append((key, "primary_key", F.col(key).isNull()))
     for column, missing in references:
         flag = f"_missing_{column}"
         df = df.join(missing.withColumn(flag, F.lit(True)), column, "left")
-        extra.append(F.when(F.col(flag).isNotNull(), _tag(column, "foreign_key")))
-    every = F.concat(row_tags, F.filter(F.array(*extra), lambda x: x.isNotNull()))
-    return (
-        df.select(F.explode(every).alias("t"))
-        .groupBy(F.col("t.column_name").alias("column_name"), F.col("t.rule").alias("rule"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.lit(table).alias("table_name"), "column_name", "rule", "n")
+        checks.append((column, "foreign_key", F.col(flag).isNotNull()))
+    counts = df.agg(F.count(F.lit(1)).alias("table_rows"), *[F.count_if(fails).alias(f"n{i}") for i, (_, _, fails) in enumerate(checks)])
+    cells = [
+        F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), F.col(f"n{i}").alias("n"))
+        for i, (column, rule, _) in enumerate(checks)
+    ]
+    return counts.select("table_rows", F.inline(F.array(*cells))).select(
+        F.lit(table).alias("table_name"), "column_name", "rule", "n", "table_rows"
     )
 
 
 def _repeated_keys(df: DataFrame, table: str) -> DataFrame:
-    """Number of key values held by two or more rows, as one ``primary_key`` count."""
+    """Number of key values held by two or more rows, as one ``primary_key`` count without the table's rows."""
     key = S.KEYS[table]
     repeated = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("holders"))
     return repeated.filter(F.col("holders") >= 2).agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), F.lit("primary_key").alias("rule"), "n"
+        F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), F.lit("primary_key").alias("rule"), "n",
+        F.lit(None).cast("long").alias("table_rows"),
     )
 
 
@@ -311,13 +300,10 @@ def validation_report(db: Mapping[str, DataFrame], as_of=None) -> DataFrame:
     counts = frames[0]
     for f in frames[1:]:
         counts = counts.unionByName(f)
-    totals = counts.groupBy("table_name", "column_name", "rule").agg(F.sum("n").alias("n"))
-    # A handful of aggregated rows per table: the window reads each table's row count.
-    per_table = Window.partitionBy("table_name")
-    table_rows = F.max(F.when(F.col("rule") == _ROW_MARK, F.col("n"))).over(per_table)
-    return totals.withColumn("table_rows", table_rows).filter((F.col("rule") != _ROW_MARK) & (F.col("n") > 0)).select(
-        "table_name", "column_name", "rule", F.col("n").alias("violations"), "table_rows"
+    totals = counts.groupBy("table_name", "column_name", "rule").agg(
+        F.sum("n").alias("violations"), F.max("table_rows").alias("table_rows")
     )
+    return totals.filter(F.col("violations") > 0)
 
 
 def _violation_sql(table: str, column: str, rule: str, cond: str, key: str, value: str) -> str:

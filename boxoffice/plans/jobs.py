@@ -22,6 +22,7 @@ from boxoffice import schema as S
 from boxoffice.functions.keys import size_checked_together
 from boxoffice.operators import audit as A
 from boxoffice.operators import changes as C
+from boxoffice.operators import exports as X
 from boxoffice.operators import reports as R
 from boxoffice.operators import summary as SU
 from boxoffice.operators import uploads as U
@@ -97,6 +98,24 @@ def load_catalog_tables(spark: SparkSession, in_folder: str, out_folder: str, as
     return stage(result.coalesce(1), join(out_folder, "manifest"))
 
 
+def ingest_text_tables(spark: SparkSession, texts: Mapping[str, DataFrame], out_folder: str) -> dict[str, DataFrame]:
+    """Loads text exports of the stored tables, each with its declared types.
+
+    Writes ``tables/<table>`` (rows whose every value converts) and
+    ``quarantine/<table>`` (the others: ``table_name``, ``original`` text and the ``failed``
+    columns).  Returns the tables written.  No other rule is applied; see
+    :func:`load_catalog_tables` for these.
+    """
+    loaded = {}
+    for table in S.STORED_TABLES:
+        rows = X.typed_rows(texts[table], table)
+        bad = rows.where(F.size("failed") > 0).select(F.lit(table).alias("table_name"), "original", "failed")
+        write(bad, join(out_folder, "quarantine", table))
+        good = rows.where(F.size("failed") == 0).select(*S.SCHEMAS[table].fieldNames())
+        loaded[table] = stage(good, join(out_folder, "tables", table))
+    return loaded
+
+
 ON_ERROR_MODES = ("quarantine", "fail")
 
 

@@ -16,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    """Whether the cluster names a shared checkpoint folder."""
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; an error when the cluster names none."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
