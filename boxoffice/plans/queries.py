@@ -27,6 +27,7 @@ from boxoffice.operators import summary as SU
 from boxoffice.operators import uploads as U
 from boxoffice.operators import validation as V
 from boxoffice.plans import jobs as J
+from boxoffice.plans import month_end as M
 from boxoffice.plans import workspace as W
 from boxoffice.sources.tables import load_catalog, scan_table as _scan, table_path
 
@@ -417,3 +418,8 @@ def lookup_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Which ticket ids of the upload files are sold already, and at which venue."""
     db = load_catalog(spark, folder)
     return U.lookup_tickets(db, U.conform(db["ticket_uploads"]))
+
+
+def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Closes each month of the change feed and returns every venue's totals at its end."""
+    return M.close_months(spark, load_catalog(spark, folder), _run(spark, "month_end_close"))

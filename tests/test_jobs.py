@@ -8,9 +8,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from boxoffice.operators import changes as C
 from boxoffice.operators import uploads as U
 from boxoffice.plans import jobs as J
+from boxoffice.plans import month_end as M
 from boxoffice.sources.tables import load_catalog
+from conftest import rows_of
 
 
 def _out() -> str:
@@ -178,3 +181,16 @@ def test_strict_lookup_names_what_is_missing(spark, odd):
     assert [tuple(r) for r in U.lookup_tickets(db, ids).collect()] == [(-5, False, None)]
     with pytest.raises(LookupError, match="1 tickets without a venue"):
         U.lookup_tickets(db, ids, strict=True)
+
+
+def test_closing_months_again_gives_the_same_tables(spark, odd):
+    db = load_catalog(spark, odd)
+    out = _out()
+    first = sorted(M.close_months(spark, db, out).collect())
+    months = sorted({r.month for r in first})
+    last = f"{months[-1]:%Y-%m}"
+    expected = C.apply_changes(db["tickets"], C.screen_changes(C.dedupe_changes(db["ticket_changes"]), db["role_grants"]).where("allowed"))
+    assert len(months) > 1 and rows_of(M.tickets_at(spark, db["tickets"], out, last).collect()) == rows_of(expected.collect())
+    logged = spark.read.parquet(os.path.join(out, "ticket_log")).count()
+    assert sorted(M.close_months(spark, db, out).collect()) == first
+    assert spark.read.parquet(os.path.join(out, "ticket_log")).count() == logged > 0

@@ -22,6 +22,7 @@ from boxoffice.operators import summary as SU
 from boxoffice.operators import uploads as U
 from boxoffice.operators import validation as V
 from boxoffice.plans import jobs as J
+from boxoffice.plans import month_end as M
 from boxoffice.plans import queries as Q
 from boxoffice.plans import streams as ST
 from boxoffice.streaming import feed as STF
@@ -93,6 +94,7 @@ BATCH = [
     ("ticket_history", Q.ticket_history, H.TICKET_HISTORY_SQL),
     ("late_change_report", Q.late_change_report, H.LATE_CHANGE_REPORT_SQL),
     ("lookup_tickets", Q.lookup_tickets, U.LOOKUP_TICKETS_SQL),
+    ("month_end_close", Q.month_end_close, M.MONTH_END_CLOSE_SQL),
     ("box_office_reports", Q.box_office_reports, J.BOX_OFFICE_REPORTS_SQL),
 ]
 
