@@ -100,6 +100,11 @@ def band_keys(found: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def row_key() -> Column:
+    """A hash of a row's id and text, either of which may be NULL."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _signed(docs: DataFrame, words: int) -> DataFrame:
     """Per row its number of shingles, a hash of their set (``node``) and the band keys.
 
@@ -124,15 +129,15 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
                 yield pd.DataFrame(
                     {
                         "doc_id": part["doc_id"].to_numpy(),
-                        "text_hash": part["text_hash"].to_numpy(),
+                        "row_key": part["row_key"].to_numpy(),
                         "n_shingles": [len(s) for s in sets],
                         "node": node,
                         "bands": bands,
                     }
                 )
 
-    schema = "doc_id long, text_hash long, n_shingles long, node long, bands array<long>"
-    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(sign, schema)
+    schema = "doc_id long, row_key long, n_shingles long, node long, bands array<long>"
+    return docs.select("doc_id", "text", row_key().alias("row_key")).mapInPandas(sign, schema)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -173,20 +178,22 @@ def _alone(nodes: DataFrame, sets: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Links rows of ``docs`` (``doc_id``, ``text``) whose shingle sets share ``percent`` of their union.
 
-    Returns per row ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` (the smallest
-    ``doc_id`` that links reach, itself included) and ``kept``, true for the row
-    that stands for its component.  Texts without words, or NULL, are linked
-    with nothing.  Repeated rows are linked like other copies, and the flag is
-    the same for equal ids; an empty table gives no rows.  Sets and shingles are
-    told apart by 64-bit hashes.
+    Returns per row ``doc_id``, :func:`row_key`, ``n_shingles``, ``component`` (a number
+    that linked rows share), ``component_id`` (the smallest ``doc_id`` that links
+    reach, itself included) and ``kept``, true for the row that stands for its
+    component.  Ids may be NULL or shared; they decide no link.  Texts without
+    words, or NULL, are linked with nothing and have no ``component``.  Repeated
+    rows are linked like other copies, and the flag is the same for rows with
+    equal id and text; an empty table gives no rows.  Rows, sets and shingles are told
+    apart by 64-bit hashes.
     """
     signed = staged(_signed(docs, words), "near_duplicates")
     nodes = signed.where("node IS NOT NULL").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("first"),
+        F.min("row_key").alias("row_key"),
         F.any_value("n_shingles").alias("size"),
         F.any_value("bands").alias("bands"),
     )
-    entries = nodes.select("node", "size", "first", F.explode("bands").alias("bucket"))
+    entries = nodes.select("node", "size", "row_key", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     entries = staged(entries.join(shared, "bucket"), "near_duplicates")
 
@@ -195,8 +202,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             items = [shingles(text, words).tobytes() for text in batch["text"]]
             yield pd.DataFrame({"node": batch["node"], "items": items})
 
-    wanted = entries.select("node", "first.doc_id", "first.text_hash").distinct()
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(wanted, ["doc_id", "text_hash"])
+    wanted = entries.select("node", "row_key").distinct()
+    texts = docs.select("text", row_key().alias("row_key")).join(wanted, "row_key")
     sets = staged(
         texts.select("node", "text").mapInPandas(as_set, "node long, items binary").dropDuplicates(["node"]),
         "near_duplicates",
@@ -232,10 +239,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         placed = entries.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
     grouped = signed.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    result = grouped.join(smallest, "component", "left")
-    component_id = F.coalesce("component_id", "doc_id")
+    # Rows without an id stand for their component only where no row has one.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    result = grouped.join(grouped.where("component IS NOT NULL").groupBy("component").agg(first), "component", "left")
+    linked = F.col("component").isNotNull()
     return result.select(
-        "doc_id", "text_hash", "n_shingles", component_id.alias("component_id"),
-        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+        "doc_id", "row_key", "n_shingles", "component",
+        F.when(linked, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        (~linked | (F.col("row_key") == F.col("first.row_key"))).alias("kept"),
     )

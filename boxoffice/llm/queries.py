@@ -86,7 +86,7 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: at least 80 % of their pairs of neighbouring words agree."""
-    return near_duplicate_groups(read_table(spark, folder, "documents"), words=2, percent=80).drop("text_hash")
+    return near_duplicate_groups(read_table(spark, folder, "documents"), words=2, percent=80).drop("row_key", "component")
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,9 +34,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
     Of repeated rows one stays as well.
     """
     groups = near_duplicate_groups(docs, words=5, percent=80)
-    kept = groups.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    kept = groups.where("kept").select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_hash")).distinct()
     first = kept.groupBy("_id").agg(F.min("_hash").alias("_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("doc_id", "text") == F.col("_hash"))
     return docs.join(first, same, "left_semi").dropDuplicates(["doc_id"])
 
 

@@ -70,3 +70,14 @@ def test_odd_rows(odd_docs, make_docs):
         (0, 0, 0, True), (1, 0, 1, True), (2, 3, 2, True), (3, 3, 3, True), (3, 3, 3, True), (4, 0, 4, True), (5, 3, 5, True),
     ]
     assert near_duplicate_groups(odd_docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_link_like_others(make_docs):
+    words = [f"w{i}" for i in range(100)]
+    near = " ".join([*words[:-1], "other"])
+    low, high = 2**60 + 1, 2**60 + 3
+    rows = [(None, " ".join(words)), (low, " ".join(words)), (high, near), (None, "alone it stands here"), (None, None)]
+    found = near_duplicate_groups(make_docs([(*r, "en", "web") for r in rows]), 2).collect()
+    assert sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"], r["kept"]) for r in found) == [
+        (0, 0, None, True), (0, 3, None, True), (0, 99, low, False), (low, 99, low, True), (high, 99, low, False),
+    ]
