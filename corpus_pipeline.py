@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from boxoffice.llm.corpus import read_table, staged
 from boxoffice.llm.mixing import mix_sources
-from boxoffice.llm.near_duplicates import near_duplicate_groups
+from boxoffice.llm.near_duplicates import near_duplicate_groups, row_key
 from boxoffice.llm.packing import pack_documents
 from boxoffice.llm.quality_model import fit_quality_model
 from boxoffice.llm.queries import GOOD_SCORE, VOCABULARY
@@ -31,13 +31,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group whose five-word shingles agree to 80 % or more.
 
-    Of repeated rows one stays as well.
+    Of repeated rows one stays as well.  The texts alone decide: ids may be missing
+    or shared.  Documents without words resemble nothing and all stay.
     """
-    groups = near_duplicate_groups(docs, words=5, percent=80)
-    kept = groups.where("kept").select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_hash")).distinct()
-    first = kept.groupBy("_id").agg(F.min("_hash").alias("_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("doc_id", "text") == F.col("_hash"))
-    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id"])
+    groups = near_duplicate_groups(docs, words=5, percent=80).where("kept AND component IS NOT NULL")
+    kept = groups.select(F.col("row_key").alias("_key"), F.col("component").alias("_component")).distinct()
+    first = docs.withColumn("_key", row_key()).join(kept, "_key").dropDuplicates(["_component"])
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return first.select(*docs.columns).union(docs.where(~has_words))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -37,3 +37,13 @@ def test_stages_on_built_documents(spark, make_docs, tmp_path):
 def test_near_copies_of_odd_rows(spark, odd_docs):
     rows = corpus_pipeline.keep_one_of_near_copies(spark, odd_docs, "").collect()
     assert sorted(r["doc_id"] for r in rows) == [0, 1, 2, 3, 4, 5]
+
+
+def test_ids_play_no_part_in_what_near_copies_lose(spark, make_docs):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcdef"]
+    ids = [None, None, None, 5, 5, 6]
+    rows = [*zip(ids, texts), (None, texts[0]), (None, texts[0]), (9, texts[1] + " more"), (None, None), (None, "")]
+    docs = make_docs([(*r, "en", "web") for r in rows])
+    found = [r["text"] for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()]
+    assert len(found) == 8
+    assert {(text or "")[:2] for text in found} == {"", "a0", "b0", "c0", "d0", "e0", "f0"}
