@@ -1,16 +1,20 @@
 """Removing passages that appeared before, in any document.
 
-Texts are cut into units: lines, and within lines the phrases between
-punctuation marks, so that a passage pasted into the middle of a line is found
-too.  Units are compared by the hash of their words without case and
-punctuation.  Across all documents the earliest occurrence of a unit stays.
-Later ones go where they form a passage of enough words in a row; a phrase that
-merely recurs is left alone.
+Whole lines and the phrases inside them are compared by the hash of their words
+without case and punctuation.  Across all documents the earliest occurrence of a
+line stays and each later one goes, unless it has a few words only.
+
+A passage pasted into the middle of a line is found by its phrases, the stretches
+between punctuation marks.  Long stretches are cut further at words that the words
+around them choose, so a passage without punctuation is cut alike wherever it
+stands.  Later phrases go where they form a passage of enough words in a row; a
+phrase that merely recurs is left alone.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,12 +25,43 @@ from pyspark.sql import functions as F
 from boxoffice.llm.corpus import staged
 
 UNIT = re.compile(r"[^.,;:!?\n]+[.,;:!?\n]*|[.,;:!?\n]+")
+LINE = re.compile(r"[^\n]+\n?")
 WORD = re.compile(r"\w+")
 
-UNIT_WORDS = 4  # shorter units recur everywhere
+UNIT_WORDS = 4  # shorter lines and phrases recur everywhere
+LONG_PHRASE = 16  # words from which a phrase is cut further
 PASSAGE_WORDS = 35  # of a passage that repeats, what its whole units hold at least
 
 
+def digest_of(words: list[str], kind: int = 0) -> int:
+    """A signed 64-bit hash of words; phrases and lines (``kind`` 1) never share one."""
+    return xxhash.xxh64_intdigest(" ".join(words).encode("utf-8", "replace"), kind) - (1 << 63)
+
+
+def pieces(text: str) -> Iterator[tuple[int, int, list[str]]]:
+    """``(start, end, words)`` of each phrase, long ones cut after words whose hash is the least within three words."""
+    for unit in UNIT.finditer(text):
+        words = WORD.findall(unit[0].lower())
+        start = unit.start()
+        if len(words) >= LONG_PHRASE:
+            ends = [word.end() for word in WORD.finditer(text, start, unit.end())]
+            if len(ends) == len(words):
+                ranks = [zlib.crc32(word.encode("utf-8", "replace")) for word in words]
+                first = 0
+                for k in range(3, len(words) - 4):
+                    if ranks[k] < min(ranks[k - 3 : k]) and ranks[k] < min(ranks[k + 1 : k + 4]):
+                        yield start, ends[k], words[first : k + 1]
+                        start, first = ends[k], k + 1
+                words = words[first:]
+        yield start, unit.end(), words
+
+
+def lines(text: str) -> list[tuple[int, int, int]]:
+    """``(start, end, hash)`` of each line that has more than a few words."""
+    found = ((line, WORD.findall(line[0].lower())) for line in LINE.finditer(text))
+    return [(line.start(), line.end(), digest_of(words, 1)) for line, words in found if len(words) >= UNIT_WORDS]
+
+
 def cut(text: str) -> list[tuple[int, int, int, int | None]]:
     """``(start, end, words, hash)`` of each unit in order.
 
@@ -35,25 +70,29 @@ def cut(text: str) -> list[tuple[int, int, int, int | None]]:
     """
     units: list[tuple[int, int, int, int | None]] = []
     start, words = 0, []
-    for unit in UNIT.finditer(text):
-        more = WORD.findall(unit[0].lower())
+    for begin, end, more in pieces(text):
         if words and len(more) >= UNIT_WORDS:
-            units.append((start, unit.start(), len(words), None))
-            start, words = unit.start(), []
+            units.append((start, begin, len(words), None))
+            start, words = begin, []
         words += more
         if len(words) >= UNIT_WORDS:
-            digest = xxhash.xxh64_intdigest(" ".join(words).encode("utf-8", "replace")) - (1 << 63)
-            units.append((start, unit.end(), len(words), digest))
-            start, words = unit.end(), []
+            units.append((start, end, len(words), digest_of(words)))
+            start, words = end, []
     if start < len(text):
         units.append((start, len(text), len(words), None))
     return units
 
 
 def repeated_spans(text: str, repeated: set[int], passage_words: int = PASSAGE_WORDS) -> list[tuple[int, int]]:
-    """Start and end of the passages made of ``repeated`` units (by position), over short ones between them."""
-    spans, run, words, between, end = [], None, 0, 0, 0
-    for place, (start, stop, n, digest) in enumerate([*cut(text), (len(text), len(text), 0, 0)]):
+    """Start and end of what goes, given the places of ``repeated`` units: those of :func:`cut`, then :func:`lines`.
+
+    Lines go whole, phrases as passages over the short ones between them.
+    """
+    units = cut(text)
+    spans = [(start, stop) for place, (start, stop, _) in enumerate(lines(text), len(units)) if place in repeated]
+    repeated = {place for place in repeated if place < len(units)}
+    run, words, between, end = None, 0, 0, 0
+    for place, (start, stop, n, digest) in enumerate([*units, (len(text), len(text), 0, 0)]):
         if place in repeated:
             run = start if run is None else run
             words, between, end = words + between + n, 0, stop
@@ -63,13 +102,18 @@ def repeated_spans(text: str, repeated: set[int], passage_words: int = PASSAGE_W
             if run is not None and words >= passage_words:
                 spans.append((run, end))
             run, words, between = None, 0, 0
-    return spans
+    merged: list[tuple[int, int]] = []
+    for start, stop in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            start, stop = merged[-1][0], max(stop, merged.pop()[1])
+        merged.append((start, stop))
+    return merged
 
 
 def remove_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """Takes out of each text the passages that an earlier place holds already.
+    """Takes out of each text the lines and passages that an earlier place holds already.
 
-    Documents rank by ``doc_id``, places within one by position.  Returns the
+    Documents rank by ``doc_id`` and a hash of the row, places within one by position.  Returns the
     columns of ``docs`` with ``text`` shortened, ``n_chars`` (if there)
     following it, and ``removed``: the start and end of each passage taken
     out, in characters of the original text; a column ``removed`` in ``docs`` is
@@ -80,7 +124,7 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS
 
     def units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hashes = [[digest for *_, digest in cut(text or "")] for text in batch["text"]]
+            hashes = [[digest for *_, digest in [*cut(text or ""), *lines(text or "")]] for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "row_key": batch["row_key"], "hashes": hashes})
 
     row_key = F.xxhash64("doc_id", "text")
@@ -90,9 +134,9 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS
         "repeated_passages",
     )
     places = cut_up.select("row_key", "doc_id", F.posexplode("hashes").alias("place", "unit")).where("unit IS NOT NULL")
-    place = F.struct("doc_id", "place")
-    first = places.groupBy("unit").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    first = first.where("first <> last").select("unit", "first")
+    place = F.struct("doc_id", "row_key", "place")
+    first = places.groupBy("unit").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    first = first.where("n > 1").select("unit", "first")
     later = places.join(first, "unit").where(~place.eqNullSafe(F.col("first")))
     by_row = later.groupBy("row_key").agg(F.collect_set("place").alias("places"))
 
