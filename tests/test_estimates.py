@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from boxoffice.operators import estimates as E
 from boxoffice.plans import queries as Q
-from conftest import duck_rows
+from tables_for_tests import duck_rows
 
 FOLDERS = ["sf0.01", "odd"]
 

@@ -13,7 +13,7 @@ from boxoffice.operators import uploads as U
 from boxoffice.plans import jobs as J
 from boxoffice.plans import month_end as M
 from boxoffice.sources.tables import load_catalog
-from conftest import rows_of
+from tables_for_tests import rows_of
 
 
 def _out() -> str:

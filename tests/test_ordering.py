@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from boxoffice.functions.ordering import with_previous
 from boxoffice.operators.audit import check_feed_continuity
 from boxoffice.sources.tables import load_catalog
-from conftest import rows_of
+from tables_for_tests import rows_of
 
 
 def _rows(seed=9):

@@ -27,7 +27,7 @@ from boxoffice.plans import queries as Q
 from boxoffice.plans import streams as ST
 from boxoffice.streaming import feed as STF
 from boxoffice.streaming import totals as STT
-from conftest import duck_rows, rows_of
+from tables_for_tests import duck_rows, rows_of
 
 BATCH = [
     ("cinema_summary", Q.cinema_summary, SU.CINEMA_SUMMARY_SQL),

@@ -19,7 +19,7 @@ from boxoffice.streaming.common import run_to_end
 from boxoffice.streaming.feed import start_audit_log
 from boxoffice.streaming.totals import current_summary, hourly_revenue, start_cinema_summary, start_hourly_revenue
 from boxoffice.streaming.uploads import accepted_uploads, start_upload_ingest
-from conftest import rows_of
+from tables_for_tests import rows_of
 
 
 def _arrivals(spark, db, folder):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from boxoffice.functions import keys
 from boxoffice.operators import validation as V
-from conftest import rows_of
+from tables_for_tests import rows_of
 
 
 def test_reference_check_same_with_and_without_broadcast(spark, monkeypatch):
