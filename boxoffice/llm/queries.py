@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from boxoffice.llm.context_tree import score_documents
 from boxoffice.llm.corpus import read_table
 from boxoffice.llm.fingerprints import compare_with_next
+from boxoffice.llm.lexical_search import rank_documents
 from boxoffice.llm.mixing import mix_sources
 from boxoffice.llm.near_duplicates import near_duplicate_groups
+from boxoffice.llm.ngram_join import ngram_components
 from boxoffice.llm.packing import pack_documents
 from boxoffice.llm.page_text import extract_main_text
 from boxoffice.llm.quality_model import fit_quality_model
@@ -100,3 +102,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every web page's main text."""
     extracted = extract_main_text(read_table(spark, folder, "pages"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, to find where items leaked into the corpus."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), top=20)
+
+
+def documents_sharing_ngrams(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of those that share at least 85 % of their runs of four words."""
+    return ngram_components(read_table(spark, folder, "documents"), words=4, percent=85)
