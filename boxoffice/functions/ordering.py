@@ -60,3 +60,23 @@ def with_previous(
         *[F.when(head, F.col("_before")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in columns],
         (head & F.col("_before").isNull()).alias("is_first"),
     )
+
+
+def with_last_known(df: DataFrame, key: str, order: str, value: str, into: str, width: int | None = None) -> DataFrame:
+    """Adds ``into``: the last non-NULL ``value`` among earlier rows of the same key, NULL without one.
+
+    ``order`` and ``key`` are as in :func:`with_previous`.
+    """
+    low, auto = chunk_width(df, order)
+    chunked = df.withColumn("_chunk", F.floor((F.col(order) - F.lit(low)) / F.lit(width or auto)).cast("long"))
+    inside = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    tails = chunked.groupBy(key, "_chunk").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_tail"))
+    before = tails.select(
+        F.col(key).alias("_key"), F.col("_chunk").alias("_at"), F.last("_tail", True).over(across).alias("_before")
+    )
+    return (
+        chunked.withColumn("_within", F.last(value, True).over(inside))
+        .join(before, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_chunk") == F.col("_at")), "left")
+        .select(*df.columns, F.coalesce("_within", "_before").alias(into))
+    )
