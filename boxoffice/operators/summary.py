@@ -139,6 +139,14 @@ def venue_deltas(db: Mapping[str, DataFrame], changes: DataFrame, **kwargs) -> D
     return _totals_by_venue(per_session, db)
 
 
+def replacement_deltas(db: Mapping[str, DataFrame], gone: DataFrame, come: DataFrame) -> DataFrame:
+    """What replacing the ticket rows ``gone`` by ``come`` adds per venue: ``(id_cinema, revenue, tickets)``."""
+    minus = sales_by_session(gone).withColumns({"revenue": -F.col("revenue"), "tickets": -F.col("tickets")})
+    signed = sales_by_session(come).unionByName(minus)
+    per_session = signed.groupBy("id_session").agg(F.sum("revenue").alias("revenue"), F.sum("tickets").alias("tickets"))
+    return _totals_by_venue(per_session, db)
+
+
 def apply_deltas(summary: DataFrame, deltas: DataFrame) -> DataFrame:
     """Adds per-venue deltas to a summary; venues without deltas keep their totals."""
     return summary.join(deltas, "id_cinema", "left").select(

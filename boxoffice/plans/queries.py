@@ -26,8 +26,10 @@ from boxoffice.operators import sales as SA
 from boxoffice.operators import summary as SU
 from boxoffice.operators import uploads as U
 from boxoffice.operators import validation as V
+from boxoffice.operators.checked_changes import outcome_columns
 from boxoffice.plans import jobs as J
 from boxoffice.plans import month_end as M
+from boxoffice.plans import ticket_book as B
 from boxoffice.plans import workspace as W
 from boxoffice.sources.tables import load_catalog, scan_table as _scan, table_path
 
@@ -423,3 +425,8 @@ def lookup_tickets(spark: SparkSession, folder: str) -> DataFrame:
 def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
     """Closes each month of the change feed and returns every venue's totals at its end."""
     return M.close_months(spark, load_catalog(spark, folder), _run(spark, "month_end_close"))
+
+
+def apply_checked_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Takes the change feed into a new ticket book under all ticket rules; every change with the rules it broke."""
+    return B.take_in(spark, load_catalog(spark, folder), _run(spark, "ticket_book"), AS_OF).select(*outcome_columns())
