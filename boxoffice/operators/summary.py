@@ -16,6 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxoffice.functions.keys import broadcast_if_small, written_once
 from boxoffice.functions.venue import sales_by_session, session_venues
 from boxoffice.operators.changes import (
     APPLY_ALL_CHANGES_SQL,
@@ -24,6 +25,7 @@ from boxoffice.operators.changes import (
     UPDATE,
     apply_changes,
     dedupe_changes,
+    latest_per_ticket,
     narrow,
 )
 
@@ -218,10 +220,11 @@ def summary_drift(db: Mapping[str, DataFrame], maintained: DataFrame | None = No
     every distinct change.  ``cost_diff`` and ``count_diff`` are maintained
     minus true.
     """
+    changes = dedupe_changes(db["ticket_changes"])
     if maintained is None:
-        maintained = summary_after(db, on_update="price_only")
+        return _drift_of_changes(db, changes)
     after = dict(db)
-    after["tickets"] = apply_changes(db["tickets"], dedupe_changes(db["ticket_changes"]))
+    after["tickets"] = apply_changes(db["tickets"], changes)
     true = cinema_summary(after, ordered=False)
     joined = maintained.alias("m").join(true.alias("t"), "id_cinema", "full")
     cost = F.coalesce("m.summary_cost", _zero()) - F.coalesce("t.summary_cost", _zero())
@@ -231,6 +234,23 @@ def summary_drift(db: Mapping[str, DataFrame], maintained: DataFrame | None = No
     )
 
 
+def _drift_of_changes(db: Mapping[str, DataFrame], changes: DataFrame) -> DataFrame:
+    """Drift of totals that were right before the feed.
+
+    Only tickets that the feed touches can differ, so the ticket table is read once, for
+    their rows, and nothing is totalled in full.
+    """
+    latest = written_once(latest_per_ticket(changes))
+    gone = db["tickets"].join(broadcast_if_small(latest.select("id_ticket")), "id_ticket", "left_semi")
+    true = replacement_deltas(db, gone, latest.where("NOT deleted").select("row.*"))
+    kept = venue_deltas(db, narrow(changes, "id_session", "price"), on_update="price_only")
+    signed = kept.unionByName(true.select("id_cinema", *[(-F.col(c)).alias(c) for c in ("revenue", "tickets")]))
+    drift = signed.groupBy("id_cinema").agg(
+        F.coalesce(F.sum("revenue"), _zero()).alias("cost_diff"), F.coalesce(F.sum("tickets"), _zero()).alias("count_diff")
+    )
+    return drift.join(db["cinemas"].select("id_cinema"), "id_cinema", "left_semi").where("cost_diff <> 0 OR count_diff <> 0")
+
+
 def moved_tickets(db: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct UPDATE changes moving a ticket between two known, different venues."""
     venues = session_venues(db["screenings"], db["halls"], db["cinemas"])

@@ -27,6 +27,7 @@ from boxoffice.operators import reports as R
 from boxoffice.operators import summary as SU
 from boxoffice.operators import uploads as U
 from boxoffice.operators import validation as V
+from boxoffice.plans.journal import feed_name, new_changes, record_feed, recorded_feeds, rows_of_feeds
 from boxoffice.plans.workspace import join, read_if_exists, stage, write
 from boxoffice.sources.tables import read_table, table_path
 
@@ -249,13 +250,15 @@ def validate_batch(
 def append_ticket_log(spark: SparkSession, changes: DataFrame, log_folder: str) -> DataFrame:
     """Appends one ``(time, operation)`` row per change to the log in ``log_folder``; returns the whole log.
 
-    ``changes`` are distinct.  Their rows go to a folder named by a hash of their ids, so
-    other feeds leave them alone and logging the same feed again, such as after a
-    stop, replaces its own rows.
+    ``changes`` are distinct.  Those that an earlier feed logged are left out, so any way to
+    deliver the same changes gives the same log (see :mod:`boxoffice.plans.journal`).
     """
-    ids = changes.agg(F.bit_xor(F.xxhash64("change_id")).alias("h"), F.count(F.lit(1)).alias("n")).first()
-    write(A.audit_rows(changes), join(log_folder, f"batch=b{(ids['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}-{ids['n']}"))
-    return spark.read.schema(S.TICKET_LOG).parquet(log_folder).select(*S.TICKET_LOG.fieldNames())
+    changes = new_changes(spark, changes, log_folder)
+    name = feed_name(changes)
+    if name:
+        write(A.audit_rows(changes), join(log_folder, f"feed={name}"))
+        record_feed(changes, log_folder, name)
+    return rows_of_feeds(spark, log_folder, S.TICKET_LOG, recorded_feeds(spark, log_folder))
 
 
 def _with_batch(schema: T.StructType) -> T.StructType:

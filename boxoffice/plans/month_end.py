@@ -1,15 +1,17 @@
 """Closing the books month by month.
 
-The lasting ticket table is the stored snapshot plus, for each closed month, the
-latest outcome of every ticket that the month's changes touched.  A close
-writes only its own month's folders, so closing a month again, or after a stop,
-replaces them with the same rows, and other months stay as they are.
+The lasting ticket table is the stored snapshot plus, for each closed month and feed, the
+latest outcome of every ticket that changes made in that month touched.  A feed writes
+only folders of its own, so a later one for the same month adds to the books instead of
+replacing them, and changes delivered again are left out (see ``plans/journal.py``).
+
+Totals of a month are those of the month before, plus what its changes replace.  They are
+all written anew for each feed, since a late change also counts in the months after it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,8 @@ from boxoffice.functions.keys import broadcast_if_small, written_once
 from boxoffice.operators import audit as A
 from boxoffice.operators import changes as C
 from boxoffice.operators import summary as SU
-from boxoffice.plans.workspace import join, stage, write
+from boxoffice.plans.journal import feed_name, new_changes, record_feed, recorded_feeds, rows_of_feeds
+from boxoffice.plans.workspace import join, read_if_exists, stage, write
 
 OUTCOMES = T.StructType(
     [
@@ -31,14 +34,19 @@ OUTCOMES = T.StructType(
         T.StructField("month", T.StringType()),
     ]
 )
+TOTALS = T.StructType(
+    [
+        T.StructField("month", T.DateType()),
+        *[T.StructField(name, T.LongType()) for name in ("id_cinema", "summary_cost", "ticket_count")],
+    ]
+)
 
 
-def tickets_at(spark: SparkSession, tickets: DataFrame, folder: str, month: str) -> DataFrame:
-    """The tickets at the end of ``month`` (``yyyy-MM``), from the snapshot and the months closed in ``folder``.
+def _after(tickets: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """``tickets`` with every row of a changed ticket replaced by its latest outcome.
 
     The highest change id of a ticket decides, so a late change never undoes a later one.
     """
-    outcomes = spark.read.schema(OUTCOMES).parquet(join(folder, "ticket_outcomes")).where(F.col("month") <= month)
     last = outcomes.groupBy("id_ticket").agg(F.max(F.struct("change_id", "deleted", "row")).alias("last"))
     last = written_once(last.select("id_ticket", "last.deleted", "last.row"))
     touched = broadcast_if_small(last.select("id_ticket"))
@@ -46,34 +54,66 @@ def tickets_at(spark: SparkSession, tickets: DataFrame, folder: str, month: str)
     return kept.unionByName(last.where("NOT deleted").select("row.*"))
 
 
+def tickets_at(spark: SparkSession, tickets: DataFrame, folder: str, month: str) -> DataFrame:
+    """The tickets at the end of ``month`` (``yyyy-MM``), from the snapshot and the months closed in ``folder``."""
+    outcomes = rows_of_feeds(spark, join(folder, "ticket_outcomes"), OUTCOMES, recorded_feeds(spark, folder))
+    return _after(tickets, outcomes.where(F.col("month") <= month))
+
+
+def ticket_log(spark: SparkSession, folder: str) -> DataFrame:
+    """One ``(time, operation)`` row per allowed change of all feeds."""
+    return rows_of_feeds(spark, join(folder, "ticket_log"), S.TICKET_LOG, recorded_feeds(spark, folder))
+
+
 def close_months(spark: SparkSession, db: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Closes every month in which a change of ``db["ticket_changes"]`` was made, oldest first.
 
-    Writes per month ``quarantine`` (refused changes), ``ticket_outcomes``, ``ticket_log`` (one
-    row per allowed change) and ``totals``.  Returns the totals of the months
-    closed: ``month, id_cinema, summary_cost, ticket_count``.
+    ``db["tickets"]`` is the snapshot that the books began with, the same for every feed.  Writes per
+    month and feed ``quarantine`` (refused changes), ``ticket_outcomes`` and ``ticket_log`` (one
+    row per allowed change), and per month ``totals``.  Returns the totals of all months
+    closed so far: ``month, id_cinema, summary_cost, ticket_count``.
     """
-    screened = C.screen_changes(C.dedupe_changes(db["ticket_changes"]), db["role_grants"])
+    changes = new_changes(spark, C.dedupe_changes(db["ticket_changes"]), folder)
     known = F.col("op").isin(C.INSERT, C.UPDATE, C.DELETE)
-    feed = stage(
-        screened.withColumn("allowed", F.col("allowed") & known).withColumn("_month", F.date_format("ts", "yyyy-MM")),
-        join(folder, "_staging", "feed"),
-    )
-    closed = []
-    for (month,) in feed.select("_month").distinct().orderBy("_month").collect():
-        part = f"month={month}"
-        changes = feed.where(F.col("_month") == month).drop("_month")
-        allowed = changes.where("allowed").drop("allowed")
-        write(changes.where("NOT allowed").drop("allowed"), join(folder, "quarantine", part))
-        write(C.latest_per_ticket(allowed), join(folder, "ticket_outcomes", part))
-        write(A.audit_rows(allowed), join(folder, "ticket_log", part))
-        tables = {name: db[name] for name in ("screenings", "halls", "cinemas")}
-        totals = SU.cinema_summary({"tickets": tickets_at(spark, db["tickets"], folder, month), **tables}, ordered=False)
+    screened = C.screen_changes(changes, db["role_grants"]).withColumn("allowed", F.col("allowed") & known)
+    feed = stage(screened.withColumn("_month", F.date_format("ts", "yyyy-MM")), join(folder, "_staging", "feed"))
+    name = feed_name(feed)
+    if name:
+        months = [r["_month"] for r in feed.select("_month").distinct().orderBy("_month").collect()]
+        for month in months:
+            part = join(f"month={month}", f"feed={name}")
+            of_month = feed.where(F.col("_month") == month).drop("_month")
+            allowed = of_month.where("allowed").drop("allowed")
+            write(of_month.where("NOT allowed").drop("allowed"), join(folder, "quarantine", part))
+            write(C.latest_per_ticket(allowed), join(folder, "ticket_outcomes", part))
+            write(A.audit_rows(allowed), join(folder, "ticket_log", part))
+        _write_totals(spark, db, folder, name, months)
+        record_feed(feed, folder, name)
+    totals = read_if_exists(spark, join(folder, "totals"), TOTALS)
+    return spark.createDataFrame([], TOTALS) if totals is None else totals
+
+
+def _write_totals(spark: SparkSession, db: Mapping[str, DataFrame], folder: str, name: str, months: list[str]) -> None:
+    """Totals at the end of the feed's ``months`` and of all months closed before.
+
+    The snapshot is read once for its own totals and once for the tickets that changed.
+    """
+    feeds = [*recorded_feeds(spark, folder), name]
+    outcomes = rows_of_feeds(spark, join(folder, "ticket_outcomes"), OUTCOMES, feeds)
+    closed = read_if_exists(spark, join(folder, "totals"), TOTALS)
+    if closed is not None:
+        months = sorted({*months, *(f"{r['month']:%Y-%m}" for r in closed.select("month").distinct().collect())})
+    touched = broadcast_if_small(written_once(outcomes.select("id_ticket").distinct()))
+    changed = written_once(db["tickets"].select(*S.TICKET_COLUMNS).join(touched, "id_ticket", "left_semi"))
+    tables = {table: db[table] for table in ("screenings", "halls", "cinemas")}
+    totals = written_once(SU.cinema_summary({"tickets": db["tickets"], **tables}, ordered=False))
+    before = changed
+    for month in months:
+        after = written_once(_after(changed, outcomes.where(F.col("month") <= month)))
+        totals = SU.apply_deltas(totals, SU.replacement_deltas(tables, before, after))
         first_day = F.to_date(F.lit(f"{month}-01")).alias("month")
-        closed.append(stage(totals.select(first_day, "*"), join(folder, "totals", part)))
-    if not closed:
-        return spark.createDataFrame([], "month date, id_cinema bigint, summary_cost bigint, ticket_count bigint")
-    return reduce(DataFrame.unionByName, closed)
+        written = stage(totals.select(first_day, "*"), join(folder, "totals", f"of={month}"))
+        totals, before = written.drop("month"), after
 
 
 MONTH_END_CLOSE_SQL = """

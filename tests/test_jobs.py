@@ -158,12 +158,12 @@ def test_validation_separates_lines_or_refuses_them_all(spark, odd):
     assert not os.path.exists(refused)
 
 
-def test_feeds_share_a_log_without_replacing_each_other(spark, odd):
+def test_feeds_share_a_log_and_log_no_change_twice(spark, odd):
     changes = load_catalog(spark, odd)["ticket_changes"].dropDuplicates(["change_id"])
     out = _out()
     J.append_ticket_log(spark, changes.where("change_id % 2 = 0"), out)
-    for _ in range(2):  # logging a feed again changes nothing
-        log = J.append_ticket_log(spark, changes.where("change_id % 2 = 1"), out)
+    for again in ("change_id % 2 = 1", "change_id % 2 = 1", "change_id % 3 = 0", "true"):
+        log = J.append_ticket_log(spark, changes.where(again), out)
         assert log.count() == changes.count()
 
 
@@ -191,6 +191,19 @@ def test_closing_months_again_gives_the_same_tables(spark, odd):
     last = f"{months[-1]:%Y-%m}"
     expected = C.apply_changes(db["tickets"], C.screen_changes(C.dedupe_changes(db["ticket_changes"]), db["role_grants"]).where("allowed"))
     assert len(months) > 1 and rows_of(M.tickets_at(spark, db["tickets"], out, last).collect()) == rows_of(expected.collect())
-    logged = spark.read.parquet(os.path.join(out, "ticket_log")).count()
+    logged = M.ticket_log(spark, out).count()
     assert sorted(M.close_months(spark, db, out).collect()) == first
-    assert spark.read.parquet(os.path.join(out, "ticket_log")).count() == logged > 0
+    assert M.ticket_log(spark, out).count() == logged > 0
+
+
+def test_closing_months_over_several_feeds_equals_one_feed(spark, odd):
+    db = load_catalog(spark, odd)
+    whole, parts = _out(), _out()
+    expected = M.close_months(spark, db, whole).collect()
+    # Both feeds hold changes of every month, and the second delivers a third of the first again.
+    for part in ("change_id % 2 = 0", "change_id % 2 = 1 OR change_id % 3 = 0"):
+        found = M.close_months(spark, {**db, "ticket_changes": db["ticket_changes"].where(part)}, parts)
+    assert rows_of(found.collect()) == rows_of(expected)
+    assert rows_of(M.ticket_log(spark, parts).collect()) == rows_of(M.ticket_log(spark, whole).collect())
+    tickets = [rows_of(M.tickets_at(spark, db["tickets"], out, "2024-12").collect()) for out in (parts, whole)]
+    assert tickets[0] == tickets[1]
