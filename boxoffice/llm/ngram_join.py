@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxoffice.functions.keys import size_checked
 from boxoffice.llm.corpus import staged
 from boxoffice.llm.near_duplicates import row_key, set_hash, shingles
 from boxoffice.llm.similar_sets import linked_sets
@@ -30,32 +31,28 @@ def _must_share(size: str, percent: int) -> Column:
     return F.ceil(F.lit(percent) * F.col(size) / 100)
 
 
-def _single(sets: DataFrame) -> DataFrame:
-    """How many ``items`` of each set no other has: ``node``, ``single``; only where there are any."""
+def _items(sets: DataFrame) -> DataFrame:
+    """One row per set and item: ``item``, ``node``."""
 
     def numbers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             items = [np.frombuffer(raw, np.int64) for raw in batch["items"]]
             yield pd.DataFrame({"item": np.concatenate(items), "node": np.repeat(batch["node"], list(map(len, items)))})
 
-    items = sets.select("node", "items").mapInPandas(numbers, "item long, node long")
-    owners = items.groupBy("item").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
-    return owners.groupBy("node").agg(F.count(F.lit(1)).alias("single"))
+    return sets.select("node", "items").mapInPandas(numbers, "item long, node long")
 
 
-def _shared(sets: DataFrame) -> DataFrame:
-    """Items that several sets hold, with the number of these: ``node``, ``size``, ``item``, ``n``."""
+def _single(sets: DataFrame) -> DataFrame:
+    """How many ``items`` of each set no other has: ``node``, ``single``; only where there are any."""
+    owners = _items(sets).groupBy("item").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+    return owners.groupBy("node").agg(F.count(F.lit(1)).alias("single"))
 
-    def numbers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            items = [np.frombuffer(raw, np.int64) for raw in batch["items"]]
-            lengths = list(map(len, items))
-            yield pd.DataFrame(
-                {"item": np.concatenate(items), "node": np.repeat(batch["node"], lengths), "size": np.repeat(lengths, lengths)}
-            )
 
-    items = staged(sets.select("node", "items").mapInPandas(numbers, "item long, node long, size long"), "ngram_join")
-    return items.join(items.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "item")
+def _shared(sets: DataFrame) -> DataFrame:
+    """Per set the items that others hold too, rarest first, each with the number of sets: ``node``, ``items``."""
+    items = staged(_items(sets), "ngram_join")
+    shared = items.join(items.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "item")
+    return shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "item"))).alias("items"))
 
 
 def ngram_components(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -90,16 +87,17 @@ def ngram_components(docs: DataFrame, words: int = 4, percent: int = 85) -> Data
     )
     single = _single(counted.where("node IS NOT NULL"))
     left = nodes.join(single, "node", "left").where(F.coalesce("single", F.lit(0)) <= may_miss)
+    left = size_checked(left.select("row_key", "node"))
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"node": batch["node"], "items": [shingles(text, words).tobytes() for text in batch["text"]]})
 
-    texts = keyed.join(left.select("row_key", "node"), "row_key").select("node", "text")
+    texts = keyed.join(left, "row_key").select("node", "text")
     sets = staged(texts.mapInPandas(whole, "node long, items binary").dropDuplicates(["node"]), "ngram_join")
 
     # Rare n-grams first; those of one set alone come before them and are not listed.
-    listed = _shared(sets).groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("n", "item"))).alias("items"))
+    listed = _shared(sets).join(sets.select("node", (F.octet_length("items") / 8).cast("long").alias("size")), "node")
     spare = F.size("items") - _must_share("size", percent) + 1
     first = listed.where(spare > 0).select("node", "size", F.explode(F.slice("items", 1, spare.cast("int"))).alias("found"))
     entries = staged(first.select(F.col("found.item").alias("bucket"), "node", "size"), "ngram_join")

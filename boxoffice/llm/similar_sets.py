@@ -3,7 +3,7 @@
 Sets are compared with one of each bucket first, drawn anew each round, and links are
 joined into components, so groups in which most sets are alike never form all pairs.
 What then still lies in one bucket but in different components is compared by
-fragments: the order of all items is cut into about as many equal ranges as a set has
+fragments: the order of all items is cut into equal ranges, at least twice as many as a set has
 items, and a byte of each fragment tells whether two sets differ there.  Each
 fragment that differs takes an item from what they can share.  Only pairs that
 could still be linked leave the task and are confirmed on the full sets.
@@ -28,9 +28,9 @@ SETS_AT_ONCE = 400  # of a bucket; two such blocks meet in one comparison
 def fragment_bytes(items: np.ndarray) -> np.ndarray:
     """One byte for each fragment of the item order, of a sorted set of 64-bit hashes.
 
-    The number of fragments is the power of two that is not below the set's size.
+    There are two to four times as many fragments as items, a power of two.
     """
-    bits = max(1, int(len(items) - 1).bit_length())
+    bits = 1 + max(1, int(len(items) - 1).bit_length())
     fragment = (items >> np.uint64(64 - bits)).astype(np.int64)
     first = np.flatnonzero(np.diff(fragment, prepend=-1))
     found = np.zeros(1 << bits, np.uint8)
@@ -96,13 +96,18 @@ def _close(open_entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for nodes, sizes, components, raw in zip(*(batch[c] for c in ("nodes", "sizes", "components", "fragments"))):
+            columns = (batch[c] for c in ("bucket", "nodes", "sizes", "components", "fragments", "buckets"))
+            for bucket, nodes, sizes, components, raw, buckets in zip(*columns):
                 pairs = close_pairs(sizes, components, [np.frombuffer(r, np.uint8) for r in raw], percent)
-                ends = np.sort(nodes[pairs], axis=1)
+                met = {k: set(buckets[k].tolist()) for k in np.unique(pairs).tolist()}
+                first = [min(met[a] & met[b]) == bucket for a, b in pairs.tolist()]
+                ends = np.sort(nodes[pairs[np.array(first, bool)]], axis=1)
                 yield pd.DataFrame({"a": ends[:, 0], "b": ends[:, 1]})
 
-    wanted = open_entries.select("node").distinct()
-    fragments = staged(sets.join(wanted, "node").select("node", "items").mapInPandas(cut, "node long, fragments binary"), "similar_sets")
+    # Two sets may meet in many buckets; only the first of these reports them.
+    met_in = open_entries.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
+    fragments = sets.join(met_in.select("node"), "node").select("node", "items").mapInPandas(cut, "node long, fragments binary")
+    fragments = staged(fragments.join(met_in, "node"), "similar_sets")
     blocks = open_entries.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / SETS_AT_ONCE).cast("int").alias("blocks"))
     own = F.pmod(F.hash("node"), "blocks")
     met = (
@@ -111,11 +116,11 @@ def _close(open_entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
         .join(fragments, "node")
     )
-    members = F.collect_list(F.struct("node", "size", "component", "fragments")).alias("members")
+    members = F.collect_list(F.struct("node", "size", "component", "fragments", "buckets")).alias("members")
     grouped = met.groupBy("bucket", "low", "high").agg(members)
     return grouped.select(
-        F.col("members.node").alias("nodes"), F.col("members.size").alias("sizes"),
-        F.col("members.component").alias("components"), F.col("members.fragments").alias("fragments"),
+        "bucket", F.col("members.node").alias("nodes"), F.col("members.size").alias("sizes"),
+        F.col("members.component").alias("components"), "members.fragments", "members.buckets",
     ).mapInPandas(compare, "a long, b long")
 
 
