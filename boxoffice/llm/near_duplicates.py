@@ -7,10 +7,8 @@ texts need only a few ranks of each shingle, and as the offers of one shingle
 never fall on the same slot, signatures vary less than with independent minima.
 
 Signatures are cut into bands, and sets that agree on a band are candidates.
-In each bucket all sets are first compared with one of them, drawn anew each
-round, and links are joined into components.  What then still lies in one bucket
-but in different components is compared pair by pair.  A link counts once it is
-confirmed on the full sets, and large groups of copies never form all pairs.
+A link counts once it is confirmed on the full sets, and large groups of copies
+never form all pairs (see :mod:`boxoffice.llm.similar_sets`).
 """
 
 from __future__ import annotations
@@ -23,12 +21,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxoffice.llm.components import connected_components
+from boxoffice.functions.keys import size_checked
 from boxoffice.llm.corpus import staged
+from boxoffice.llm.similar_sets import linked_sets
 
 SLOTS = 163  # a prime: slot = step * rank + start then visits every slot once
 BAND_ROWS, BANDS = 5, 32  # misses a pair at similarity 0.8 about three times in a million
-STAR_ROUNDS = 2
 HASHED_AT_ONCE = 400_000  # shingles
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -140,41 +138,6 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text", row_key().alias("row_key")).mapInPandas(sign, schema)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets share at least ``percent`` of their union."""
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            linked = []
-            for one, other in zip(batch["set_a"], batch["set_b"]):
-                one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-                shared = len(np.intersect1d(one, other, assume_unique=True))
-                linked.append(100 * shared >= percent * (len(one) + len(other) - shared))
-            yield batch.loc[linked, ["a", "b"]]
-
-    first, second = (sets.select(F.col("node").alias(c), F.col("items").alias(f"set_{c}")) for c in "ab")
-    both = pairs.join(first, "a").join(second, "b").select("a", "b", "set_a", "set_b")
-    return both.mapInPandas(compare, "a long, b long")
-
-
-def _may_link(one: str, other: str, percent: int) -> Column:
-    """Whether sets of these sizes can share ``percent`` of their union."""
-    return 100 * F.least(one, other) >= percent * F.greatest(one, other)
-
-
-def _alone(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """How many shingles of each set no other of ``nodes`` has: ``node``, ``alone``; only where there are any."""
-
-    def numbers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            items = [np.frombuffer(raw, np.int64) for raw in batch["items"]]
-            yield pd.DataFrame({"node": np.repeat(batch["node"], list(map(len, items))), "item": np.concatenate(items)})
-
-    items = sets.join(nodes, "node", "left_semi").mapInPandas(numbers, "node long, item long")
-    owners = items.groupBy("item").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
-    return owners.groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
-
-
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Links rows of ``docs`` (``doc_id``, ``text``) whose shingle sets share ``percent`` of their union.
 
@@ -202,41 +165,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             items = [shingles(text, words).tobytes() for text in batch["text"]]
             yield pd.DataFrame({"node": batch["node"], "items": items})
 
-    wanted = entries.select("node", "row_key").distinct()
+    wanted = size_checked(entries.select("node", "row_key").distinct())
     texts = docs.select("text", row_key().alias("row_key")).join(wanted, "row_key")
     sets = staged(
         texts.select("node", "text").mapInPandas(as_set, "node long, items binary").dropDuplicates(["node"]),
         "near_duplicates",
     )
-
-    links = None
-    placed = entries.withColumn("component", F.col("node"))
-    for turn in range(STAR_ROUNDS + 1):
-        # Only buckets that hold several components still matter.
-        state = placed.groupBy("bucket").agg(
-            F.min_by(F.struct("node", "size", "component"), F.xxhash64("node", F.lit(turn))).alias("other"),
-            F.min("component").alias("low"), F.max("component").alias("high"),
-        )
-        state = state.where("low <> high").select("bucket", "other")
-        if turn < STAR_ROUNDS:
-            pairs = placed.join(state, "bucket").where(_may_link("size", "other.size", percent))
-        else:
-            mixed_up = staged(placed.join(state.select("bucket"), "bucket"), "near_duplicates")
-            alone = _alone(mixed_up.select("node").distinct(), sets)
-            # Shingles of its own keep a set apart from every other one.
-            able = mixed_up.join(alone, "node", "left").withColumn("shared", F.col("size") - F.coalesce("alone", F.lit(0)))
-            able = staged(able.where(100 * F.col("shared") >= percent * F.col("size")), "near_duplicates")
-            others = able.select("bucket", F.struct("node", "size", "component", "shared").alias("other"))
-            common = F.least("shared", "other.shared")
-            enough = 100 * common >= percent * (F.col("size") + F.col("other.size") - common)
-            pairs = able.join(others, "bucket").where(enough & (F.col("node") < F.col("other.node")))
-        pairs = pairs.where("component <> other.component").select(
-            F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")
-        )
-        found = _confirmed(staged(pairs.distinct(), "near_duplicates"), sets, percent)
-        links = staged(found if links is None else links.union(found), "near_duplicates")
-        components = staged(connected_components(links), "near_duplicates")
-        placed = entries.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    components = linked_sets(entries, sets, percent)
 
     grouped = signed.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     # Rows without an id stand for their component only where no row has one.
