@@ -30,6 +30,7 @@ from boxoffice.operators.checked_changes import outcome_columns
 from boxoffice.plans import jobs as J
 from boxoffice.plans import month_end as M
 from boxoffice.plans import ticket_book as B
+from boxoffice.plans import ticket_files as TF
 from boxoffice.plans import workspace as W
 from boxoffice.sources.tables import load_catalog, scan_table as _scan, table_path
 
@@ -430,3 +431,10 @@ def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
 def apply_checked_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Takes the change feed into a new ticket book under all ticket rules; every change with the rules it broke."""
     return B.take_in(spark, load_catalog(spark, folder), _run(spark, "ticket_book"), AS_OF).select(*outcome_columns())
+
+
+def correct_ticket_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrects tickets priced 270 to 1000, rewriting only the files that hold one; returns the new table."""
+    out = _run(spark, "ticket_files")
+    TF.create(spark, load_catalog(spark, folder)["tickets"], out)
+    return TF.update_where(spark, out, F.col("price") == 270, {"price": F.lit(1000)})
