@@ -95,6 +95,7 @@ BATCH = [
     ("late_change_report", Q.late_change_report, H.LATE_CHANGE_REPORT_SQL),
     ("lookup_tickets", Q.lookup_tickets, U.LOOKUP_TICKETS_SQL),
     ("month_end_close", Q.month_end_close, M.MONTH_END_CLOSE_SQL),
+    ("correct_ticket_files", Q.correct_ticket_files, C.UPDATE_WHERE_SQL),
     ("box_office_reports", Q.box_office_reports, J.BOX_OFFICE_REPORTS_SQL),
 ]
 
