@@ -113,6 +113,7 @@ def _close(open_entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     met = (
         open_entries.join(blocks, "bucket").withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where("blocks = 1 OR own <> other")  # where two blocks meet, each is compared with itself too
         .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
         .join(fragments, "node")
     )
