@@ -37,7 +37,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 def byte_encoding(tokenizer_json: str) -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary of a ``tokenizers`` file, with special tokens' names read as plain text.
+    """The byte-level BPE vocabulary of a ``tokenizers`` file and its added tokens, which stand for their names in texts.
 
     Such files write bytes as printable characters: those that are printable
     in Latin-1 as themselves, the others as the characters from 256 on.
@@ -45,9 +45,11 @@ def byte_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-    vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
-    ranks = {bytes(byte_of[c] for c in token): rank for token, rank in vocabulary.items()}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    tokenizer = json.loads(tokenizer_json)
+    added = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
+    vocabulary = tokenizer["model"]["vocab"].items()
+    ranks = {bytes(byte_of[c] for c in token): rank for token, rank in vocabulary if token not in added}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def pack_lengths(lengths: list[int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:
@@ -119,7 +121,7 @@ def pack_documents(
         block, tokens = [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoding.encode_to_numpy(text or "", disallowed_special=())
+                ids = encoding.encode_to_numpy(text or "", allowed_special="all")
                 block.append((None if pd.isna(doc_id) else int(doc_id), np.append(ids, end_id).astype("<u4")))
                 tokens += len(ids) + 1
                 if tokens >= BLOCK_TOKENS:

@@ -38,10 +38,9 @@ def test_lengths_are_packed_whole_and_evenly(seed):
 
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="TOKENIZER_DIR names no vocabulary")
 def test_tokens_round_trip(odd_docs, make_docs):
-    strange = make_docs([(9, "<|endoftext|> it's  a\t\n\n  x" + " " * 50 + "中文 \x1c 12ab\r\n", "en", "web")])
+    strange = make_docs([(9, "<|endoftext|> it's<|endoftext|><|endoftext|  a\t\n\n  x" + " " * 50 + "中文 \x1c 12ab\r\n", "en", "web")])
     docs = odd_docs.union(strange).withColumns({"ids": F.lit("x"), "start": F.lit(1)})
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     pieces = defaultdict(list)
     for r in pack_documents(docs, VOCABULARY).collect():
         pieces[r["doc_id"]].append((r["start"], np.frombuffer(r["ids"], "<u4").tolist(), r["doc_tokens"]))
