@@ -8,44 +8,50 @@ every run, and every retry of a lost task, repeats the same documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from boxoffice.functions.keys import size_checked
 from boxoffice.llm.corpus import staged, text_bytes
 
+SOURCES = 100_000  # whose rates travel to all tasks; more are joined by a shuffle
+
 
 def tempered_weight(size: Column, exponent: float) -> Column:
     """A weight that grows with a source's size to the power ``exponent``: 1 keeps the mix, 0 makes all equal."""
     return F.pow(size.cast("double"), F.lit(exponent))
 
 
-def poisson_steps(mean: Column) -> Column:
-    """The cumulative probabilities of 0, 1, 2, ... for a Poisson variable, as far as doubles tell them from 1.
+def first_step(mean: Column) -> Column:
+    """The smallest count that a Poisson variable with this mean reaches, as far as doubles tell."""
+    return F.greatest(F.lit(0), F.floor(mean - 12 * F.sqrt(mean) - 20)).cast("int")
+
+
+@F.pandas_udf(ArrayType(DoubleType()))
+def poisson_steps(mean: pd.Series, first: pd.Series) -> pd.Series:
+    """The cumulative probabilities of ``first``, ``first`` + 1, ... for a Poisson variable, until they reach 1.
 
     Terms are summed in logarithms, so a large mean does not underflow.
     """
-    last = F.ceil(mean + 12 * F.sqrt(mean) + 20).cast("int")
-    start = F.struct(
-        (-mean).alias("log_term"), F.lit(0.0).alias("sum"), F.array().cast("array<double>").alias("steps")
-    )
 
-    def add(state: Column, k: Column) -> Column:
-        log_term = F.when(k == 0, -mean).otherwise(state["log_term"] + F.log(mean) - F.log(k.cast("double")))
-        total = state["sum"] + F.exp(log_term)
-        return F.struct(
-            log_term.alias("log_term"), total.alias("sum"), F.concat(state["steps"], F.array(total)).alias("steps")
-        )
+    def steps(m: float, k: int) -> np.ndarray:
+        counts = np.arange(k + 1, math.ceil(m + 12 * math.sqrt(m) + 20) + 1)
+        start = k * math.log(m) - m - math.lgamma(k + 1)
+        return np.cumsum(np.exp(np.cumsum(np.concatenate([[start], math.log(m) - np.log(counts)]))))
 
-    return F.aggregate(F.sequence(F.lit(0), last), start, add, lambda state: state["steps"])
+    return pd.Series([steps(m, k) for m, k in zip(mean, first)], dtype=object)
 
 
 def repetition_rates(
     docs: DataFrame, weights: Mapping[str | None, float] | None, exponent: float, budget: float
 ) -> DataFrame:
-    """Mean repetitions per source: ``mix_source``, ``rate`` and ``steps``, the cumulative Poisson probabilities.
+    """Mean repetitions per source: ``mix_source``, ``rate``, and the cumulative Poisson probabilities ``steps`` from ``first`` on.
 
     Sizes are UTF-8 bytes, each text counting one more, over all documents.
     """
@@ -61,10 +67,11 @@ def repetition_rates(
     weighed = sizes.withColumn("weight", weight)
     total = weighed.agg(F.sum("weight").alias("weight"), F.sum("size").alias("size")).first()
     if not total["weight"]:
-        return weighed.select("mix_source", F.lit(0.0).alias("rate"), F.array(F.lit(1.0)).alias("steps")).limit(0)
+        return weighed.select("mix_source", F.lit(0.0).alias("rate"), F.lit(0).alias("first"), F.array(F.lit(1.0)).alias("steps")).limit(0)
     rate = F.col("weight") / total["weight"] * (budget * total["size"]) / F.col("size")
     rates = weighed.select("mix_source", rate.alias("rate"))
-    return rates.where("rate > 0").withColumn("steps", poisson_steps(F.col("rate")))
+    rates = rates.where("rate > 0").withColumn("first", first_step(F.col("rate")))
+    return staged(rates.withColumn("steps", poisson_steps("rate", "first")), "mixing")
 
 
 def mix_sources(
@@ -84,22 +91,25 @@ def mix_sources(
     (the source's mean number of repetitions) and ``shuffle_key``: rows are
     dealt over all partitions by that random key and sorted by it within each;
     columns of those names in ``docs`` are replaced.  A NULL source is a source
-    of its own and a NULL text counts as empty.  Repeated rows get the same
-    number of repetitions; an empty table gives no rows.
+    of its own and a NULL text counts as empty.  Documents are told apart by id
+    and text, so those without an id are drawn by their texts.  Repeated rows get
+    the same number of repetitions; an empty table gives no rows.
     """
     added = {"repetition", "rate", "shuffle_key"}
     kept = [F.col(f"doc.`{c}`") for c in docs.columns if c.lower() not in added]
-    rates = size_checked(repetition_rates(docs, weights, exponent, budget))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc.doc_id")), 11) / F.lit(float(1 << 53))
-    times = F.size(F.filter("steps", lambda step: step <= F.col("draw")))
+    rates = size_checked(repetition_rates(docs, weights, exponent, budget), limit=SOURCES)
+    document = F.xxhash64(F.lit(seed), F.col("doc.doc_id"), F.col("doc.text"))
+    draw = F.shiftrightunsigned("document", 11) / F.lit(float(1 << 53))
+    times = F.col("first") + F.size(F.filter("steps", lambda step: step <= F.col("draw")))
     repeated = (
         docs.select(F.struct("*").alias("doc"))
         .join(rates, F.col("doc.source").eqNullSafe(F.col("mix_source")))
+        .withColumn("document", document)
         .withColumn("draw", draw)
         .withColumn("times", times)
         .where("times > 0")
-        .select("doc", "rate", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("repetition"))
-        .withColumn("shuffle_key", F.xxhash64(F.lit(seed + 1), F.col("doc.doc_id"), F.col("repetition")))
+        .select("doc", "document", "rate", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("repetition"))
+        .withColumn("shuffle_key", F.xxhash64(F.lit(seed + 1), F.col("document"), F.col("repetition")))
     )
     return (
         repeated.repartition("shuffle_key")

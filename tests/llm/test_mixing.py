@@ -8,15 +8,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from boxoffice.llm.mixing import mix_sources, poisson_steps
+from boxoffice.llm.mixing import first_step, mix_sources, poisson_steps
 
 
 def test_cumulative_poisson_probabilities(spark):
-    for mean in (0.3, 4.0, 900.0):
-        steps = spark.range(1).select(poisson_steps(F.lit(mean)).alias("s")).first()["s"]
-        terms = [math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(len(steps))]
-        assert steps[-1] == pytest.approx(1.0, abs=1e-9)
-        assert steps[int(mean)] == pytest.approx(sum(terms[: int(mean) + 1]), rel=1e-9)
+    means = spark.createDataFrame([(0.3,), (4.0,), (900.0,), (1e6,)], "mean double")
+    means = means.withColumn("first", first_step(F.col("mean")))
+    for mean, first, steps in means.select("*", poisson_steps("mean", "first")).collect():
+        terms = [math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(int(mean) + 1)]
+        assert steps[-1] == pytest.approx(1.0, abs=1e-7)
+        assert steps[int(mean) - first] == pytest.approx(math.fsum(terms), rel=1e-7)
+        assert len(steps) < 30 * math.sqrt(mean) + 50
 
 
 def test_sources_reach_their_target_share(make_docs):
@@ -36,6 +38,24 @@ def test_repetitions_are_numbered_and_repeatable(make_docs):
     assert 2.7 < len(runs[0]) / 500 < 3.3
 
 
+def test_each_document_is_drawn_by_its_own_hash(make_docs):
+    docs = make_docs([(i if i % 2 else None, f"text {i}", "en", "web") for i in range(800)])
+    expected = Counter()
+    document = F.xxhash64(F.lit(17), "doc_id", "text")
+    for text, number in docs.select("text", document).collect():
+        draw, k, term = ((number % 2**64) >> 11) / 2**53, 0, math.exp(-2.0)
+        total = term
+        while total <= draw:
+            k += 1
+            term *= 2.0 / k
+            total += term
+        expected[text] = k
+    found = Counter(r["text"] for r in mix_sources(docs, budget=2.0).collect())
+    assert found == +expected
+    without_id = sum(n for text, n in found.items() if int(text.split()[1]) % 2 == 0)
+    assert 650 < without_id < 950
+
+
 def test_odd_rows_and_clashing_columns(odd_docs):
     mixed = mix_sources(odd_docs.withColumns({"rate": F.lit("x"), "steps": F.lit(1), "doc": F.lit(2)}), budget=20.0)
     assert mixed.columns == [*odd_docs.columns, "steps", "doc", "repetition", "rate", "shuffle_key"]
