@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxoffice.functions.keys import broadcast_if_small
 from boxoffice.operators import audience as AU
 from boxoffice.operators import audit as A
 from boxoffice.operators import changes as C
@@ -23,9 +24,11 @@ from boxoffice.operators import programme as P
 from boxoffice.operators import recommend as RC
 from boxoffice.operators import reports as R
 from boxoffice.operators import sales as SA
+from boxoffice.operators import seating as SE
 from boxoffice.operators import summary as SU
 from boxoffice.operators import uploads as U
 from boxoffice.operators import validation as V
+from boxoffice.operators import visits as VI
 from boxoffice.operators.checked_changes import outcome_columns
 from boxoffice.plans import jobs as J
 from boxoffice.plans import month_end as M
@@ -438,3 +441,31 @@ def correct_ticket_files(spark: SparkSession, folder: str) -> DataFrame:
     out = _run(spark, "ticket_files")
     TF.create(spark, load_catalog(spark, folder)["tickets"], out)
     return TF.update_where(spark, out, F.col("price") == 270, {"price": F.lit(1000)})
+
+
+def booking_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days ahead each venue's tickets are bought, to time price cuts."""
+    return SE.booking_lead_times(load_catalog(spark, folder))
+
+
+def reseat_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Free seats for tickets whose seat is sold twice or doesn't exist.
+
+    Writes the tickets with their new places, and those to refund as no seat was left.
+    """
+    db, run = load_catalog(spark, folder), _run(spark, "reseat_tickets")
+    moved = W.stage(SE.reseat_tickets(db), W.join(run, "moved"))
+    W.write(SE.with_new_places(db["tickets"], moved), W.join(run, "tickets"))
+    W.write(moved.where("new_place IS NULL").select("id_session", "id_ticket"), W.join(run, "refunds"))
+    return moved
+
+
+def regulars_after_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of several cinemas after the change feed, from visit counts kept current instead of all tickets."""
+    db, run = load_catalog(spark, folder), _run(spark, "regulars_after_changes")
+    counts = W.stage(VI.visit_counts(db), W.join(run, "before"))
+    allowed = C.screen_changes(C.dedupe_changes(db["ticket_changes"]), db["role_grants"]).where("allowed")
+    latest = W.stage(C.latest_per_ticket(allowed), W.join(run, "outcomes"))
+    gone = db["tickets"].join(broadcast_if_small(latest.select("id_ticket")), "id_ticket", "left_semi")
+    counts = VI.replace_visits(db, counts, gone, latest.where("NOT deleted").select("row.*"))
+    return VI.regulars_of_several_cinemas(db, W.stage(counts, W.join(run, "after")))

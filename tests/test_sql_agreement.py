@@ -18,9 +18,11 @@ from boxoffice.operators import history as H
 from boxoffice.operators import programme as P
 from boxoffice.operators import reports as R
 from boxoffice.operators import sales as SA
+from boxoffice.operators import seating as SE
 from boxoffice.operators import summary as SU
 from boxoffice.operators import uploads as U
 from boxoffice.operators import validation as V
+from boxoffice.operators import visits as VI
 from boxoffice.plans import jobs as J
 from boxoffice.plans import month_end as M
 from boxoffice.plans import queries as Q
@@ -97,6 +99,9 @@ BATCH = [
     ("month_end_close", Q.month_end_close, M.MONTH_END_CLOSE_SQL),
     ("correct_ticket_files", Q.correct_ticket_files, C.UPDATE_WHERE_SQL),
     ("box_office_reports", Q.box_office_reports, J.BOX_OFFICE_REPORTS_SQL),
+    ("booking_lead_times", Q.booking_lead_times, SE.BOOKING_LEAD_TIMES_SQL),
+    ("reseat_tickets", Q.reseat_tickets, SE.RESEAT_TICKETS_SQL),
+    ("regulars_after_changes", Q.regulars_after_changes, VI.REGULARS_AFTER_CHANGES_SQL),
 ]
 
 STREAMS = [
