@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxoffice.functions.keys import size_checked
+from boxoffice.functions.keys import dealt, size_checked
 from boxoffice.functions.venue import sales_by_session, session_films, session_venues
 
 
@@ -78,13 +78,17 @@ def film_attendance(db: Mapping[str, DataFrame]) -> DataFrame:
     screenings = db["screenings"]
     shows = screenings.groupBy("id_film").agg(F.count(F.lit(1)).alias("screenings"))
     # Joined first: grouping by screening and customer would hardly shrink the tickets.
+    tickets = db["tickets"].select("id_session", "id_customer", "price")
+    visits = tickets.join(screenings.select("id_session", "id_film"), "id_session")
     sold = (
-        db["tickets"].join(screenings.select("id_session", "id_film"), "id_session")
+        dealt(visits, tickets.count(), "id_film", "id_customer")
+        .groupBy("id_film", "id_customer")
+        .agg(F.count(F.lit(1)).alias("tickets"), F.sum("price").alias("revenue"))
         .groupBy("id_film")
         .agg(
-            F.count(F.lit(1)).alias("tickets"),
-            F.sum("price").alias("revenue"),
-            F.count_distinct("id_customer").alias("customers"),
+            F.sum("tickets").alias("tickets"),
+            F.sum("revenue").alias("revenue"),
+            F.count("id_customer").alias("customers"),
         )
     )
     zero = F.lit(0).cast("bigint")
