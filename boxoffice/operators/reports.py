@@ -20,6 +20,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxoffice.functions.keys import dealt
 from boxoffice.functions.venue import session_films, session_venues
 
 
@@ -35,13 +36,16 @@ def repeat_customers(db: Mapping[str, DataFrame], at_least: int = 2, unit: str =
         return joined.groupBy("name").agg(F.sum("n").alias("n")).filter(F.col("n") >= at_least).select("name")
     if unit == "sessions":
         # Visits collapse first (the walk-in account buys many tickets per screening);
-        # repeated customer rows need no pass of their own, count_distinct absorbs them.
-        visits = tickets.filter(F.col("id_session").isNotNull()).select("id_customer", "id_session").distinct()
+        # repeated customer rows need no pass of their own, the second distinct absorbs them.
+        n = tickets.count()
+        visits = tickets.filter(F.col("id_session").isNotNull()).select("id_customer", "id_session")
+        visits = dealt(visits, n, "id_customer", "id_session").distinct()
         names = viewers.select("id_customer", "name")
         return (
-            visits.join(names, "id_customer")
+            dealt(visits.join(names, "id_customer").select("name", "id_session"), n, "name", "id_session")
+            .distinct()
             .groupBy("name")
-            .agg(F.count_distinct("id_session").alias("n"))
+            .agg(F.count(F.lit(1)).alias("n"))
             .filter(F.col("n") >= at_least)
             .select("name")
         )
