@@ -22,11 +22,12 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DAY_MONTH_YEAR = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$"
 DATE_AND_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ ]+([0-9]{1,2}:[0-9]{2}:[0-9]{2})$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def clean_text(c: Column) -> Column:
     """Trimmed of leading and trailing white space; empty text becomes NULL."""
-    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
+    trimmed = F.trim(c, F.lit(WHITE_SPACE))
     return F.when(trimmed != "", trimmed)
 
 
@@ -37,22 +38,17 @@ def to_integer(text: Column, type_name: str) -> Column:
 
 def to_date(text: Column) -> Column:
     """``d-MON-yyyy`` or ``yyyy-mm-dd`` converted to a date; NULL when not a real date."""
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.upper(F.regexp_extract(text, DAY_MONTH_YEAR, 2)))
-    iso_from_dmy = F.format_string(
-        "%s-%02d-%02d",
-        F.regexp_extract(text, DAY_MONTH_YEAR, 3),
-        month.cast("int"),
-        F.regexp_extract(text, DAY_MONTH_YEAR, 1).cast("int"),
-    )
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.upper(F.substring(F.substring_index(text, "-", 2), -3, 3)))
+    year = F.substring(F.substring_index(text, "-", -1), 1, 4)
+    iso_from_dmy = F.concat_ws("-", year, month.cast("string"), F.substring_index(text, "-", 1))
     iso = (
-        F.when(text.rlike(DAY_MONTH_YEAR) & (month > 0), iso_from_dmy)
+        F.when(text.rlike(DAY_MONTH_YEAR), iso_from_dmy)  # month 0, for no known name, is no date
         .when(text.rlike(ISO_DATE), text)
     )
-    return F.try_to_date(iso, "yyyy-MM-dd")
+    return iso.try_cast("date")
 
 
 def to_time(text: Column) -> Column:
     """``y-m-d h:mi:s``, month and day of one or two digits, as a time without zone; NULL when not a real one."""
-    part = [F.regexp_extract(text, DATE_AND_TIME, n) for n in (1, 2, 3, 4)]
-    iso = F.concat(part[0], F.lit("-"), F.lpad(part[1], 2, "0"), F.lit("-"), F.lpad(part[2], 2, "0"), F.lit(" "), F.lpad(part[3], 8, "0"))
+    iso = F.concat(F.substring_index(text, " ", 1), F.lit(" "), F.regexp_extract(text, DATE_AND_TIME, 4))
     return F.when(text.rlike(DATE_AND_TIME), iso.try_cast("timestamp_ntz"))

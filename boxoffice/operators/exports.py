@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,15 +28,20 @@ def typed_rows(texts: DataFrame, table: str) -> DataFrame:
     ``failed`` (the columns that did not convert, NULL there).  Text columns pass
     unchanged; elsewhere white space around a value is dropped and empty text is NULL.
     """
-    columns, failures = [], []
+    columns, failures, cleaned = [], {}, []
     for field in S.SCHEMAS[table].fields:
-        raw = F.col(field.name)
+        value = F.col(field.name)
         if isinstance(field.dataType, T.StringType):
-            columns.append(raw)
+            columns.append(value)
+            cleaned.append(value)
             continue
-        value = clean_text(raw)
+        cleaned.append(clean_text(value).alias(field.name))
         typed = _converted(value, field.dataType)
         columns.append(typed.alias(field.name))
-        failures.append(F.when(value.isNotNull() & typed.isNull(), F.lit(field.name)))
+        failures[field.name] = value.isNotNull() & typed.isNull()
     original = F.struct(*S.SCHEMAS[table].fieldNames()).alias("original")
-    return texts.select(*columns, original, F.array_compact(F.array(*failures)).alias("failed"))
+    # Names are listed only for rows that failed; for the others, nearly all, a plain test is enough.
+    names = F.array_compact(F.array(*[F.when(failed, F.lit(name)) for name, failed in failures.items()]))
+    failed = F.when(reduce(or_, failures.values()), names).otherwise(F.array().cast("array<string>"))
+    # Cleaned in a step of its own: the conversions read each value several times.
+    return texts.select(*cleaned, original).select(*columns, "original", failed.alias("failed"))

@@ -27,6 +27,15 @@ def test_times_convert_only_when_real(spark):
     assert [got[n].failed for n in "3456"] == [["film_start"], ["film_start"], ["id_hall", "film_start"], []]
 
 
+def test_dates_are_converted_without_formatting_or_rewriting_text(spark):
+    # A made-up export line. These functions cost far more per row than all other steps of the load.
+    typed = typed_rows(_texts(spark, "films", [("1", "Dawn", "\t7-OCT-2020 ", "95", "drama", "12")]), "films")
+    good = typed.where("size(failed) = 0")
+    assert good.first().start == dt.date(2020, 10, 7)
+    plan = good._jdf.queryExecution().optimizedPlan().toString()
+    assert "format_string" not in plan and "regexp_replace" not in plan
+
+
 def test_all_tables_are_loaded_with_their_types(spark):
     # Made-up export lines: one good row per table and one film with an impossible date.
     rows = {
