@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxoffice import schema as S
+from boxoffice.functions.keys import dealt, written_once
 
 WALK_IN = 1
 
@@ -58,11 +59,17 @@ def films_seen_together(db: Mapping[str, DataFrame], k: int = 10) -> DataFrame:
     film id.  Tickets are first cut to distinct pairs of customer and film, and
     each two films of a customer are counted once, in one order.
     """
-    visits = db["tickets"].where(F.col("id_customer") != WALK_IN).select("id_customer", "id_session").distinct()
+    visits = db["tickets"].where(F.col("id_customer") != WALK_IN).select("id_customer", "id_session")
     shows = db["screenings"].select("id_session", "id_film").where("id_film IS NOT NULL")
-    seen = visits.join(shows, "id_session").select("id_customer", "id_film").distinct()
+    watched = visits.join(shows, "id_session").select("id_customer", "id_film")
+    seen = written_once(dealt(watched, db["tickets"].count(), "id_customer", "id_film").distinct())
+    per_customer = seen.groupBy("id_customer").agg(F.count(F.lit(1)).alias("n"))
+    # A pair is two numbers, so a task can take four times as many of them as of other rows.
+    load = (per_customer.agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0) // 4
+    seen = dealt(seen, load, "id_customer")
     other = seen.select("id_customer", F.col("id_film").alias("other_film"))
-    pairs = seen.join(other, "id_customer").where("id_film < other_film").groupBy("id_film", "other_film").agg(
+    together = seen.join(other, "id_customer").where("id_film < other_film").select("id_film", "other_film")
+    pairs = dealt(together, load, "id_film", "other_film").groupBy("id_film", "other_film").agg(
         F.count(F.lit(1)).alias("customers")
     )
     sides = F.array(F.struct("id_film", "other_film"), F.struct(F.col("other_film").alias("id_film"), F.col("id_film").alias("other_film")))

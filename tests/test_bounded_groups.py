@@ -5,11 +5,13 @@ from __future__ import annotations
 import pytest
 
 from boxoffice.functions import keys
+from boxoffice.operators import audience as AU
 from boxoffice.operators import reports as R
 from boxoffice.operators import sales as SA
 
 # Each query with its rows over the tables below, worked out by hand.
 CASES = {
+    "films_seen_together": (AU.films_seen_together, [(1, 1, 2, 2), (2, 1, 1, 2)]),
     "film_attendance": (SA.film_attendance, [(1, "Dawn", 2, 4, 30, 2), (2, "Dusk", 1, 3, 10, 2), (3, "Noon", 0, 0, 0, 0)]),
     "repeat_customers_by_sessions": (lambda db: R.repeat_customers(db, unit="sessions"), [("Ann",), ("Bo",)]),
 }
