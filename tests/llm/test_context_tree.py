@@ -54,3 +54,18 @@ def test_no_training_rows_and_no_texts(odd_docs):
     assert len(rows) == 7
     assert all(r["n_known"] == 0 and r["bits_per_byte"] == pytest.approx(8.0) for r in rows)
     assert score_documents(odd_docs.limit(0), odd_docs).count() == 0
+
+
+def test_every_context_counts_however_rare(make_docs):
+    draw = random.Random(4)
+    words = ["".join(draw.choices("abcdef", k=5)) for _ in range(700)]
+    texts = [" ".join(draw.choices(words, k=80)) for _ in range(90)]
+    runs: Counter[tuple[int, bytes, int]] = Counter()
+    for text in texts[:80]:
+        padded = b"\n" * DEPTH + text.encode() + b"\n"
+        runs.update((d, padded[i - d : i], padded[i]) for i in range(DEPTH, len(padded)) for d in range(DEPTH + 1))
+    rows = [(d, int.from_bytes(context), byte, n) for (d, context, byte), n in runs.items()]
+    whole = build_tree(pd.DataFrame(rows, columns=["depth", "context", "byte", "n"]))
+    expected = score_texts([words_of(t) for t in texts], *whole)
+    got = {r["doc_id"]: r["score"] for r in score_documents(make_docs(texts), make_docs(texts[:80])).collect()}
+    assert [got[i] for i in range(90)] == pytest.approx(list(expected), rel=1e-4)
