@@ -65,6 +65,32 @@ def test_recommendations_follow_taste(spark):
     assert sum(r.id_customer % 2 == r.id_film % 2 for r in got) >= 0.95 * len(got) > 0
 
 
+def test_best_new_films_are_the_same_within_a_row_and_joined(spark, monkeypatch):
+    # Made-up tastes: customer c has seen the first 3 * c of 40 films, and customer 99 none;
+    # every third customer has no taste of their own.
+    rng = random.Random(11)
+    taste = lambda: [rng.uniform(-1, 1) for _ in range(2)]
+    films = spark.createDataFrame([(f, taste()) for f in range(40)], "id_film bigint, film_taste array<float>")
+    people = [(c, taste() if c % 3 else None, c % 2) for c in [*range(14), 99]]
+    seen = {c: set(range(3 * c)) if c < 14 else set() for c, _, _ in people}
+    customers = spark.createDataFrame(people, "id_customer bigint, taste array<float>, taste_group int")
+    pairs = spark.createDataFrame([(c, f) for c, fs in seen.items() for f in fs], "id_customer bigint, id_film bigint")
+    folder = tempfile.mkdtemp(prefix="boxoffice-als-")
+    groups = [(0.5, 0.1), (-0.3, 0.8)]
+    places = RC.ranked_films(films, groups, f"{folder}/ranked")
+    ranking = {(r.taste_group, r.place): (r.id_film, r.film_taste) for r in places.collect()}
+    tastes = {r.id_customer: r.taste or groups[r.taste_group] for r in customers.collect()}
+    expected = []
+    for c, _, group in people:
+        asked = [ranking[group, p] for p in range(1, min(40, len(seen[c]) + 6) + 1)]
+        marks = sorted((-(tastes[c][0] * t[0] + tastes[c][1] * t[1] + 5.0), f) for f, t in asked if f not in seen[c])
+        expected += [(c, f, -m, n) for n, (m, f) in enumerate(marks[:3], 1)]
+    for held in (0, 20, 200):  # all customers joined, some, none
+        monkeypatch.setattr(RC, "TOP_PLACES", held)
+        got = RC.best_new_films(customers, places, pairs, f"{folder}/{held}", k=3, choice=6, rank=2, mean=5.0)
+        assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
 def test_text_model_learns_words_that_carry_the_mark(spark):
     # Made-up review texts whose words decide the mark.
     rng = random.Random(5)
